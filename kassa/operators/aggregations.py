@@ -39,7 +39,7 @@ def purged_units_by(
     summed per key and product, so the shuffled anti-join sees one row per
     group and product instead of every sale of a hot product.
     """
-    refs = service_refs(goods, keywords).distinct()
+    refs = service_refs(goods, keywords)
     rows = positive_sales(sales)
     names = list(keys)
     if row_count_at_most(refs, max_broadcast_rows):

@@ -50,7 +50,7 @@ def purge_service_sales(
     pre-aggregating by product. The service keys are broadcast when a bounded
     count proves them small; otherwise this is a shuffled anti-join.
     """
-    refs = small_side(service_refs(goods, keywords).distinct(), max_broadcast_rows)
+    refs = small_side(service_refs(goods, keywords), max_broadcast_rows)
     return sales.join(refs, on="product_ref", how="left_anti").select(*sales.columns)
 
 
@@ -61,5 +61,5 @@ def purged_sales(
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """The sales rows that the purge deletes (all quantities)."""
-    refs = small_side(service_refs(goods, keywords).distinct(), max_broadcast_rows)
+    refs = small_side(service_refs(goods, keywords), max_broadcast_rows)
     return sales.join(refs, on="product_ref", how="left_semi").select(*sales.columns)

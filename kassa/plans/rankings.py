@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.expressions import WAREHOUSE_KEYWORD, warehouse_match
 from kassa.operators.aggregations import purged_units_by, units_by
-from kassa.operators.joins import join_dimension
+from kassa.operators.joins import BROADCAST_MAX_ROWS, join_dimension, row_count_at_most
 from kassa.operators.ranking import top_k, top_k_per_group
 from kassa.plans.feed import FEED_WINNERS_CTE
 from kassa.sources.tables import Tables
@@ -44,9 +44,15 @@ def _top_branches(t: Tables, branches: DataFrame, k: int) -> DataFrame:
 
 
 def _top_products(t: Tables, branches: DataFrame, k: int) -> DataFrame:
-    pairs = _by(t, "branch_ref", "product_ref")
-    kept = join_dimension(pairs, branches.select("branch_ref"), "branch_ref", how="left_semi")
-    per_product = units_by(kept, "product_ref", measure="units")
+    keys = branches.select("branch_ref")
+    if row_count_at_most(keys, BROADCAST_MAX_ROWS):
+        # The branch keys are small: keep the sales of those branches inside the scan stage.
+        in_kind = t.turnover.join(F.broadcast(keys), "branch_ref", "left_semi")
+        per_product = purged_units_by(in_kind, t.goods, {"product_ref": F.col("product_ref")})
+    else:
+        pairs = _by(t, "branch_ref", "product_ref")
+        kept = pairs.join(keys, "branch_ref", "left_semi")
+        per_product = units_by(kept, "product_ref", measure="units")
     named = join_dimension(per_product, t.goods.select("product_ref", "product_name"), "product_ref")
     return top_k(units_by(named, "product_name", measure="units"), "units", ["product_name"], k)
 
@@ -87,9 +93,16 @@ def top_cities(t: Tables, k: int = 10) -> DataFrame:
 
 def top_products_per_city(t: Tables, k: int = 10) -> DataFrame:
     """Per town name, the k product names with the most units: city_name, product_name, units, rank."""
-    pairs = _by(t, "branch_ref", "product_ref")
-    in_town = join_dimension(pairs, _branch_towns(t), "branch_ref")
-    per_town_product = units_by(in_town, "city_name", "product_ref", measure="units")
+    towns = _branch_towns(t)
+    if row_count_at_most(towns, BROADCAST_MAX_ROWS):
+        # Branch-to-town map is small: attach the town inside the scan stage, sum once.
+        in_town = t.turnover.join(F.broadcast(towns), "branch_ref")
+        per_town_product = purged_units_by(
+            in_town, t.goods, {"city_name": F.col("city_name"), "product_ref": F.col("product_ref")}
+        )
+    else:
+        pairs = _by(t, "branch_ref", "product_ref")
+        per_town_product = units_by(pairs.join(towns, "branch_ref"), "city_name", "product_ref", measure="units")
     named = join_dimension(per_town_product, t.goods.select("product_ref", "product_name"), "product_ref")
     groups = units_by(named, "city_name", "product_name", measure="units")
     ranked = top_k_per_group(groups, ["city_name"], "units", ["product_name"], k)

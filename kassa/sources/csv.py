@@ -16,6 +16,10 @@ from kassa.functions.parsing import MISSING_TOKENS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# What the reader returns for a quoted empty field, so it stays apart from NULL
+# (an unquoted empty field); read_csv turns it back into the empty string.
+EMPTY_MARK = "\u0001empty\u0001"
+
 WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -35,7 +39,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
     "mode": "FAILFAST",
@@ -68,13 +72,22 @@ def read_csv(
     multi_line allows quoted line breaks but makes each file one split, so it
     suits dimension files, not large fact files.
     """
-    return (
+    from pyspark.sql import functions as F
+
+    raw = (
         spark.read.options(**READ_OPTIONS)
         .option("header", str(header).lower())
         .option("multiLine", str(multi_line).lower())
         .schema(schema)
         .csv(path)
     )
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if f.dataType == T.StringType():
+            c = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
 
 
 def scan_csv_extract(
