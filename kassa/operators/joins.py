@@ -1,9 +1,12 @@
 """Joins of facts to dimensions, with a size check before any broadcast.
 
 A dimension side is broadcast only after an explicit bounded count proves it
-small (at most ``max_rows`` rows). Beyond that bound the join is left to a
-shuffle join, where adaptive execution re-plans at run time and splits skewed
-partitions. The fact side is never broadcast.
+small (at most ``max_rows`` rows). Beyond that bound a row-level join splits
+off its hot keys: a sample of the fact side's key finds the few keys that
+hold a large share of the rows, their dimension rows (a bounded set, one per
+key) are broadcast to the hot fact rows, and only the remaining rows take the
+shuffle join. So one branch or product holding a third of all sales never
+lands in one shuffle partition. The fact side is never broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +18,17 @@ from pyspark.sql import functions as F
 # strings, so this keeps a broadcast relation well under a hundred megabytes.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# A key is hot when it holds at least this share of the sampled fact rows;
+# so there are at most 1 / HOT_SHARE hot keys.
+HOT_SHARE = 0.01
+# Share of fact rows sampled to find hot keys, the seed of the sample, and the
+# fewest sampled rows a hot key must have (so a tiny sample flags nothing).
+HOT_SAMPLE_FRACTION = 0.001
+HOT_SAMPLE_SEED = 17
+HOT_MIN_SAMPLED = 10
+# Dimension rows broadcast for the hot keys at most (keys are unique in dimensions).
+HOT_DIM_MAX_ROWS = 100_000
+
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when df has at most max_rows rows; reads no more than max_rows + 1 rows per task."""
@@ -26,12 +40,62 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE, fraction: float | None = None) -> list:
+    """Keys holding at least `share` of a sample of the fact rows (at most 1 / share keys)."""
+    fraction = HOT_SAMPLE_FRACTION if fraction is None else fraction
+    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=HOT_SAMPLE_SEED)
+    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return []
+    limit = max(1, int(round(1 / share)))
+    hot = counted.where(F.col("n") >= F.lit(max(share * total, HOT_MIN_SAMPLED)))
+    rows = hot.orderBy(F.desc("n")).limit(limit).collect()
+    return [r[key] for r in rows]
+
+
+def skew_split_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    share: float = HOT_SHARE,
+    fraction: float | None = None,
+) -> DataFrame:
+    """A shuffle join whose hot keys are joined by broadcast instead.
+
+    Gives exactly the rows of fact.join(dim, key, how) for how in inner,
+    left, left_semi and left_anti: a hot fact key can only match dimension
+    rows of that key, and NULL keys stay with the shuffled rest.
+    """
+    hot = hot_keys(fact, key, share, fraction)
+    if not hot:
+        return fact.join(dim, key, how)
+    hot_dim = dim.where(F.col(key).isin(hot))
+    if not row_count_at_most(hot_dim, HOT_DIM_MAX_ROWS):
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
+    cold_part = fact.where(F.col(key).isNull() | ~is_hot).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     on: str | list[str],
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
-    """Joins a dimension to a fact table, broadcasting the dimension when it is proven small."""
-    return fact.join(small_side(dim, max_rows), on=on, how=how)
+    """Joins a dimension to a fact table.
+
+    The dimension is broadcast when proven small. Otherwise the join is
+    shuffled; with split_hot_keys (for facts that are raw rows rather than
+    pre-aggregated groups) the hot keys are split off and broadcast.
+    """
+    if row_count_at_most(dim, max_rows):
+        return fact.join(F.broadcast(dim), on=on, how=how)
+    if split_hot_keys and isinstance(on, str) and how in ("inner", "left", "left_semi", "left_anti"):
+        return skew_split_join(fact, dim, on, how)
+    return fact.join(dim, on=on, how=how)

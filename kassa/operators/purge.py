@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.expressions import SERVICE_KEYWORDS, is_service_name
-from kassa.operators.joins import BROADCAST_MAX_ROWS, small_side
+from kassa.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 
 
 def service_products(goods: DataFrame, keywords: Iterable[str] = SERVICE_KEYWORDS) -> DataFrame:
@@ -48,10 +48,12 @@ def purge_service_sales(
 
     Works on any frame with a product_ref column, so reports can purge after
     pre-aggregating by product. The service keys are broadcast when a bounded
-    count proves them small; otherwise this is a shuffled anti-join.
+    count proves them small; otherwise this is a shuffled anti-join with the
+    hot products split off.
     """
-    refs = small_side(service_refs(goods, keywords), max_broadcast_rows)
-    return sales.join(refs, on="product_ref", how="left_anti").select(*sales.columns)
+    refs = service_refs(goods, keywords)
+    kept = join_dimension(sales, refs, "product_ref", "left_anti", max_broadcast_rows, split_hot_keys=True)
+    return kept.select(*sales.columns)
 
 
 def purged_sales(
@@ -61,5 +63,6 @@ def purged_sales(
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """The sales rows that the purge deletes (all quantities)."""
-    refs = small_side(service_refs(goods, keywords), max_broadcast_rows)
-    return sales.join(refs, on="product_ref", how="left_semi").select(*sales.columns)
+    refs = service_refs(goods, keywords)
+    hit = join_dimension(sales, refs, "product_ref", "left_semi", max_broadcast_rows, split_hot_keys=True)
+    return hit.select(*sales.columns)

@@ -103,3 +103,18 @@ def test_publish_classes_numbers_by_ref(spark):
     assert [(r["id"], r["product_ref"]) for r in got] == [(0, "p1"), (1, "p2"), (2, "p3"), (3, "p4"), (4, "p9")]
     csv_back = spark.read.option("header", "true").csv(f"{root}/csv").count()
     assert csv_back == 5
+
+
+def test_hot_key_split_gives_the_plain_join(spark):
+    from kassa.operators.joins import join_dimension, skew_split_join
+
+    # Made-up facts: key "hot" holds half of the rows; one NULL key and one unknown key.
+    facts = [(i, "hot" if i % 2 else f"k{i % 7}") for i in range(400)] + [(1000, None), (1001, "zzz")]
+    fact = spark.createDataFrame(facts, "n long, key string")
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(5)], "key string, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, fact.join(dim, "key", how).collect()), key=str)
+        split = sorted(map(tuple, skew_split_join(fact, dim, "key", how, fraction=1.0).collect()), key=str)
+        forced = sorted(map(tuple, join_dimension(fact, dim, "key", how, max_rows=0, split_hot_keys=True).collect()), key=str)
+        assert split == plain
+        assert forced == plain
