@@ -9,6 +9,7 @@ seven time reports derive from it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +53,25 @@ def report_builders(t: Tables, cells: DataFrame) -> dict[str, Callable[[], DataF
     }
 
 
-def store_reports(t: Tables, dest: str) -> DataFrame:
-    """Runs and stores every report over t; returns the manifest (report, n_rows)."""
+def store_reports(t: Tables, dest: str, parallel: int = 4) -> DataFrame:
+    """Runs and stores every report over t; returns the manifest (report, n_rows).
+
+    The reports are independent jobs, so up to `parallel` of them are
+    submitted at once and share the cluster; each is written, then counted
+    from what was stored.
+    """
     spark = t.turnover.sparkSession
     cells = time_profile.units_by_hour_weekday(t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         builders = report_builders(t, cells)
-        rows = []
-        for name in REPORT_NAMES:
+
+        def store(name: str) -> tuple[str, int]:
             path = f"{dest}/reports/{name}"
             builders[name]().write.mode("overwrite").parquet(path)
-            rows.append((name, spark.read.parquet(path).count()))
+            return name, spark.read.parquet(path).count()
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            rows = list(pool.map(store, REPORT_NAMES))
     finally:
         cells.unpersist()
     return spark.createDataFrame(rows, "report string, n_rows long")

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.operators.keys import key_violations
 from kassa.operators.purge import purge_service_products, purge_service_sales
 from kassa.operators.ranking import with_row_id
-from kassa.plans.audits import TABLE_KEYS
+from kassa.plans.audits import TABLE_KEYS, dimension_key_check
 from kassa.sources.csv import read_csv, write_csv
 from kassa.sources.tables import SALES_SCHEMA, SCHEMAS, Tables
 
@@ -28,14 +27,13 @@ class KeyViolationError(ValueError):
 
 
 def check_keys(t: Tables) -> None:
-    """Raises KeyViolationError naming every table with a NULL or repeated key."""
-    bad = []
-    for name, key in TABLE_KEYS.items():
-        sample = key_violations(getattr(t, name).select(key), [key]).take(3)
-        if sample:
-            bad.append(f"{name}.{key}: " + ", ".join(f"{r[key]!r} x{r['n']}" for r in sample))
-    if bad:
-        raise KeyViolationError("primary key violations; nothing was replaced: " + "; ".join(bad))
+    """Raises KeyViolationError naming the NULL or repeated keys found (one job over all four tables)."""
+    sample = dimension_key_check(t).limit(12).collect()
+    if sample:
+        found = ", ".join(
+            f"{r['table_name']}.{TABLE_KEYS[r['table_name']]}={r['key_value']!r} x{r['n']}" for r in sample
+        )
+        raise KeyViolationError("primary key violations; nothing was replaced: " + found)
 
 
 def clean_tables(t: Tables) -> Tables:

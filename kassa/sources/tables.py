@@ -88,12 +88,12 @@ class Tables(NamedTuple):
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Reads one Parquet extract and conforms it to its declared schema."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Reads one Parquet extract with its declared schema (no footer inference, columns by name)."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, source_dir: str) -> Tables:
