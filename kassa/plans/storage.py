@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from kassa.operators.purge import purge_service_products, purge_service_sales
 from kassa.operators.ranking import with_row_id
 from kassa.plans.audits import TABLE_KEYS, dimension_key_check
-from kassa.sources.csv import read_csv, write_csv
+from kassa.sources.csv import read_csv, scan_csv_extract, write_csv
 from kassa.sources.tables import SALES_SCHEMA, SCHEMAS, Tables
 
 
@@ -58,6 +58,39 @@ def ingest_tables(t: Tables, dest: str) -> DataFrame:
     return stored_manifest(t.towns.sparkSession, dest)
 
 
+class BadValueError(ValueError):
+    """An extract holds a value that does not parse as its column's type."""
+
+
+# CSV file of each extract, and whether its quoted fields may hold line breaks.
+CSV_FILES = {
+    "towns": ("t_cities.csv", True),
+    "goods": ("t_products.csv", True),
+    "branches": ("t_branches.csv", True),
+    "turnover": ("t_sales.csv", False),
+}
+
+
+def ingest_csv_extracts(spark: SparkSession, csv_dir: str, dest: str) -> DataFrame:
+    """Loads the four extracts from UTF-8 CSV files with a header, then ingests them like ingest_tables.
+
+    Each extract is a CSV file or a folder of part files named as in
+    CSV_FILES. Columns bind by position to the declared schemas. Every value is checked
+    before anything is stored: a value that does not parse, or a NULL or
+    repeated key, fails the load and replaces nothing. Dimension files may
+    hold quoted line breaks; the sales file is read splittable.
+    """
+    typed, bad_rows = {}, []
+    for name, (file_name, multi_line) in CSV_FILES.items():
+        df, bad = scan_csv_extract(spark, f"{csv_dir.rstrip('/')}/{file_name}", SCHEMAS[name], multi_line=multi_line)
+        typed[name] = df
+        counts = bad.first().asDict()
+        bad_rows += [f"{name}.{col[4:]} x{n}" for col, n in counts.items() if n]
+    if bad_rows:
+        raise BadValueError("values that do not parse; nothing was replaced: " + ", ".join(bad_rows))
+    return ingest_tables(Tables(**typed), dest)
+
+
 def read_stored_tables(spark: SparkSession, dest: str) -> Tables:
     return Tables(**{name: spark.read.schema(SCHEMAS[name]).parquet(f"{dest}/{name}") for name in TABLE_KEYS})
 

@@ -92,19 +92,31 @@ def read_csv(
 
 def scan_csv_extract(
     spark: SparkSession, path: str, schema: T.StructType, header: bool = True, multi_line: bool = False
-) -> DataFrame:
-    """Reads an extract as text, turns the missing-value tokens into NULL and casts to the schema.
+) -> tuple[DataFrame, DataFrame]:
+    """Reads an extract as text, turns missing-value tokens into NULL and casts to the schema.
 
-    A value that does not cast raises at run time (ANSI casts), so a bad
-    extract fails its load instead of silently losing rows.
+    Returns the typed rows and a one-row frame with, per typed column, the
+    number of values that are present but do not cast (bad_<column>); a
+    loader checks that frame before it stores anything.
     """
     from pyspark.sql import functions as F
 
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = read_csv(spark, path, text_schema, header=header, multi_line=multi_line)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        c = F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
-        cols.append(c.cast(f.dataType).alias(f.name) if f.dataType != T.StringType() else c.alias(f.name))
-    return raw.select(*cols)
+    cleaned = raw.select(
+        *[F.when(F.col(f.name).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(f.name)).alias(f.name)
+          for f in schema.fields]
+    )
+    typed = cleaned.select(
+        *[(F.col(f.name) if f.dataType == T.StringType() else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+          for f in schema.fields]
+    )
+    checks = [
+        F.sum(
+            F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), 1).otherwise(0)
+        ).alias(f"bad_{f.name}")
+        for f in schema.fields
+        if f.dataType != T.StringType()
+    ]
+    bad = cleaned.agg(*checks) if checks else cleaned.agg(F.lit(0).alias("bad_none"))
+    return typed, bad

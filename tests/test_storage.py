@@ -118,3 +118,32 @@ def test_hot_key_split_gives_the_plain_join(spark):
         forced = sorted(map(tuple, join_dimension(fact, dim, "key", how, max_rows=0, split_hot_keys=True).collect()), key=str)
         assert split == plain
         assert forced == plain
+
+
+def test_csv_extracts_load_like_parquet_and_fail_whole(spark):
+    from kassa.plans.storage import CSV_FILES, BadValueError, ingest_csv_extracts
+
+    t = golden_tables(spark)
+    # Made-up extra goods: a quoted line break, a missing-value token and a text key with leading zeros.
+    goods = t.goods.unionByName(
+        spark.createDataFrame([(9, "007", "Ручка\nсиняя"), (10, "p11", "NA")], GOODS_SCHEMA)
+    )
+    t = t._replace(goods=goods)
+    root = scratch()
+    for name, (file_name, _) in CSV_FILES.items():
+        write_csv(getattr(t, name), f"{root}/csv/{file_name}", header=True)
+    got = sorted(tuple(r) for r in ingest_csv_extracts(spark, f"{root}/csv", f"{root}/tables").collect())
+    assert got == [("branches", 6), ("goods", 9), ("towns", 3), ("turnover", 14)]
+    stored = {r["product_ref"]: r["product_name"] for r in spark.read.parquet(f"{root}/tables/goods").collect()}
+    assert stored["007"] == "Ручка\nсиняя" and stored["p11"] is None
+
+    # Made-up corrupt sales file: one quantity that is not a number.
+    bad = f"{root}/bad"
+    for name, (file_name, _) in CSV_FILES.items():
+        df = getattr(t, name)
+        if name == "turnover":
+            df = df.withColumn("quantity", F.when(F.col("id") == 3, F.lit("bad")).otherwise(F.col("quantity").cast("string")))
+        write_csv(df, f"{bad}/csv/{file_name}", header=True)
+    with pytest.raises(BadValueError):
+        ingest_csv_extracts(spark, f"{bad}/csv", f"{root}/tables")
+    assert spark.read.parquet(f"{root}/tables/turnover").count() == 14
