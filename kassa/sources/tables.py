@@ -113,8 +113,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for this run under the cluster's shared checkpoint folder.
 
     The base is the session's spark.checkpoint.dir (or the context's checkpoint
-    dir). Only a local-mode session without one gets a private temporary base,
-    which is then also set as its checkpoint dir.
+    dir). Only a local-mode session without one gets a private temporary base.
     """
     base = checkpoint_base(spark)
     name = "-".join(p.strip("/").replace("/", "-") for p in parts if p) or "run"
@@ -122,10 +121,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder: spark.checkpoint.dir, else the context's checkpoint dir.
+
+    A local-mode session with neither gets a private temporary folder as its
+    checkpoint dir; on a cluster the setting is required.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not base and jdir.isDefined():
+        base = jdir.get()
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -134,16 +138,13 @@ def checkpoint_base(spark: SparkSession) -> str:
                 " checkpoints and intermediate tables"
             )
         base = tempfile.mkdtemp(prefix="kassa-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    ensure_checkpoint_dir(spark, base)
+    if not jdir.isDefined():
+        if base.startswith("/"):
+            os.makedirs(base, exist_ok=True)
+        spark.sparkContext.setCheckpointDir(base)
     return base
 
 
-def ensure_checkpoint_dir(spark: SparkSession, base: str | None = None) -> None:
-    sc = spark.sparkContext
-    jdir = sc._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        target = base or checkpoint_base(spark)
-        if target.startswith("/"):
-            os.makedirs(target, exist_ok=True)
-        sc.setCheckpointDir(target)
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Makes sure Dataset.checkpoint() has a reliable folder to write to."""
+    checkpoint_base(spark)
