@@ -156,3 +156,24 @@ def test_top_products_per_city(t):
         ("Омск", None, 6.0, 3),
         ("Омск", 'Монитор 24" [FHD, IPS]', 5.0, 4),
     ]
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_time_reports_do_not_depend_on_session_zone(spark, zone):
+    from datetime import datetime
+
+    from kassa.plans.feed import parse_chunk_lines
+    from kassa.sources.tables import CHUNK_LINES_SCHEMA
+
+    t = golden_tables(spark)
+    base = sorted(rows(time_profile.units_by_hour_weekday(t)), key=str)
+    # Made-up raw line with a time that falls into a daylight-saving gap in some zones.
+    line = [("f.csv", datetime(2024, 3, 10, 12, 0), 1, "1", "2024-03-10 02:30:00", "b", "p", "1.0", "1.0")]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert sorted(rows(time_profile.units_by_hour_weekday(golden_tables(spark))), key=str) == base
+        parsed = parse_chunk_lines(spark.createDataFrame(line, CHUNK_LINES_SCHEMA)).first()
+        assert parsed["sold_at"] == datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
