@@ -109,7 +109,7 @@ def class_changes_after_feed(t: Tables, lines: DataFrame) -> DataFrame:
     )
 
 
-def _manifest_sql() -> str:
+def _manifest_sql(sales: str = "turnover") -> str:
     from kassa.plans.classification import CLASSIFY_PRODUCTS_SQL
     from kassa.plans.rankings import (
         TOP_CITIES_SQL,
@@ -142,9 +142,13 @@ def _manifest_sql() -> str:
         "classify_products": CLASSIFY_PRODUCTS_SQL,
     }
     return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report, count(*) AS n_rows FROM ({sql[name]})" for name in REPORT_NAMES
+        f"SELECT '{name}' AS report, count(*) AS n_rows FROM ({sql[name].replace('FROM turnover ', f'FROM {sales} ')})"
+        for name in REPORT_NAMES
     )
 
 
 # Reference SQL (DuckDB): the manifest of a full run, one row count per stored report.
 REPORT_MANIFEST_SQL = _manifest_sql()
+
+# Reference SQL (DuckDB): the manifest after the feed, every report over the merged sales.
+REFRESH_MANIFEST_SQL = f"WITH {feed.FEED_SALES_CTE}\n" + _manifest_sql("feed_sales")
