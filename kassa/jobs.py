@@ -9,10 +9,21 @@ shared checkpoint folder and return what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from kassa.operators.purge import purge_service_sales
 from kassa.plans import audits, classification, feed, pipeline, rankings, storage, time_profile
 from kassa.sources.tables import read_chunk_lines, read_tables, shared_dir
 
+EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.IntegerType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("units", T.DoubleType()),
+    ]
+)
+
 
 def _t(spark: SparkSession, source_dir: str):
     return read_tables(spark, source_dir)
@@ -159,32 +170,21 @@ def split_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
+    """Top store products as one CSV file with a header and row_id, read back."""
     report = rankings.top_store_products(_t(spark, source_dir))
-    schema = T.StructType(
-        [
-            T.StructField("row_id", T.IntegerType()),
-            T.StructField("product_name", T.StringType()),
-            T.StructField("units", T.DoubleType()),
-        ]
-    )
     order = [F.col("units").desc_nulls_last(), F.col("product_name").asc_nulls_last()]
-    return storage.export_ranked_csv(report, order, shared_dir(spark, "export_report_csv"), schema)
+    return storage.export_ranked_csv(report, order, shared_dir(spark, "export_report_csv"), EXPORT_SCHEMA)
 
 
 def cluster_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    from kassa.operators.purge import purge_service_sales
-
+    """Purged sales stored bucketed and sorted by product, read back."""
     t = _t(spark, source_dir)
     dest = shared_dir(spark, "cluster_sales")
     return storage.cluster_sales(purge_service_sales(t.turnover, t.goods), "sales_by_product", dest)
 
 
 def number_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    from kassa.operators.purge import purge_service_sales
-
+    """Purged sales with a gap-free row_id in time order."""
     t = _t(spark, source_dir)
     return storage.number_sales(purge_service_sales(t.turnover, t.goods))
 

@@ -110,36 +110,20 @@ def class_changes_after_feed(t: Tables, lines: DataFrame) -> DataFrame:
 
 
 def _manifest_sql(sales: str = "turnover") -> str:
-    from kassa.plans.classification import CLASSIFY_PRODUCTS_SQL
-    from kassa.plans.rankings import (
-        TOP_CITIES_SQL,
-        TOP_STORE_PRODUCTS_SQL,
-        TOP_STORES_SQL,
-        TOP_WAREHOUSE_PRODUCTS_SQL,
-        TOP_WAREHOUSES_SQL,
-    )
-    from kassa.plans.time_profile import (
-        HOUR_RANKING_SQL,
-        HOUR_SERIES_SQL,
-        PEAK_SLOTS_SQL,
-        WEEKDAY_HOUR_SERIES_SQL,
-        WEEKDAY_RANKING_SQL,
-        WEEKDAY_SERIES_SQL,
-    )
-
+    r, tp = rankings, time_profile
     sql = {
-        "top_stores": TOP_STORES_SQL,
-        "top_warehouses": TOP_WAREHOUSES_SQL,
-        "top_warehouse_products": TOP_WAREHOUSE_PRODUCTS_SQL,
-        "top_store_products": TOP_STORE_PRODUCTS_SQL,
-        "top_cities": TOP_CITIES_SQL,
-        "peak_slots": PEAK_SLOTS_SQL,
-        "hour_ranking": HOUR_RANKING_SQL,
-        "weekday_ranking": WEEKDAY_RANKING_SQL,
-        "weekday_hour_series": WEEKDAY_HOUR_SERIES_SQL,
-        "hour_series": HOUR_SERIES_SQL,
-        "weekday_series": WEEKDAY_SERIES_SQL,
-        "classify_products": CLASSIFY_PRODUCTS_SQL,
+        "top_stores": r.TOP_STORES_SQL,
+        "top_warehouses": r.TOP_WAREHOUSES_SQL,
+        "top_warehouse_products": r.TOP_WAREHOUSE_PRODUCTS_SQL,
+        "top_store_products": r.TOP_STORE_PRODUCTS_SQL,
+        "top_cities": r.TOP_CITIES_SQL,
+        "peak_slots": tp.PEAK_SLOTS_SQL,
+        "hour_ranking": tp.HOUR_RANKING_SQL,
+        "weekday_ranking": tp.WEEKDAY_RANKING_SQL,
+        "weekday_hour_series": tp.WEEKDAY_HOUR_SERIES_SQL,
+        "hour_series": tp.HOUR_SERIES_SQL,
+        "weekday_series": tp.WEEKDAY_SERIES_SQL,
+        "classify_products": classification.CLASSIFY_PRODUCTS_SQL,
     }
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS report, count(*) AS n_rows FROM ({sql[name].replace('FROM turnover ', f'FROM {sales} ')})"
