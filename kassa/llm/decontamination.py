@@ -41,7 +41,7 @@ _WORD_BYTES[65:91] = _WORD_BYTES[97:123] = np.arange(97, 123)
 _WORD_BYTES[128:] = np.arange(128, 256)
 
 
-def _tokens(texts: list[str | None]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Of all words in order: the number of each one's term, and the terms. Then the words before each text, and in all."""
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
     data = _WORD_BYTES[np.frombuffer(b"\0".join([b"", *parts, b""]), np.uint8)]
@@ -67,7 +67,7 @@ def build_index(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             sizes = batch["text"].str.len().fillna(0).to_numpy(np.int64)
             for _, block in batch.groupby(np.cumsum(sizes) // BLOCK_CHARS):
-                terms, names, first = _tokens(block["text"].tolist())
+                terms, names, first = tokens(block["text"].tolist())
                 places = np.arange(len(terms)) + np.repeat(np.arange(len(block)), np.diff(first))
                 counts = np.bincount(terms, minlength=len(names))
                 yield pd.DataFrame(
@@ -86,7 +86,7 @@ def build_index(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _phrases(items: list[tuple[str | None, str | None]], window: int) -> dict:
     """The distinct windows of the items: their terms as rows of numbers (-1 beyond short ones), and whose they are."""
-    terms, names, first = _tokens([text for _, text in items])
+    terms, names, first = tokens([text for _, text in items])
     rows, owners = {}, []
     for k in range(len(items)):
         own = terms[first[k] : first[k + 1]]
