@@ -33,7 +33,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words remembered by a process at most; words, characters or tokens that are worked on together.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 50_000
 CHARS_AT_ONCE = 2_000_000
 TOKENS_AT_ONCE = 1_000_000
