@@ -39,8 +39,9 @@ MIN_RATIO = math.log(10_000)
 # Rows whose words train the model of ordinary strings, about; and generated strings for the other one.
 TRAINING_ROWS = 2_000
 RANDOM_STRINGS = 3_000
-# Characters of candidates have ASCII codes from _FIRST on, _CODES in all. Unseen pairs count as _UNSEEN.
-_FIRST, _CODES, _UNSEEN = 43, 80, 0.5
+# Characters of candidates have ASCII codes from _FIRST on, _CODES in all. Unseen ones count as _UNSEEN, and
+# what follows a character is mixed with _BACK_OFF observations of what is common anywhere.
+_FIRST, _CODES, _UNSEEN, _BACK_OFF = 43, 80, 0.5, 20.0
 
 
 def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -84,13 +85,21 @@ def pair_ratios(spark: SparkSession, texts: DataFrame, text: str = "text") -> li
         "random", F.explode(F.transform(F.sequence(F.lit(1), F.length("s") - 1), lambda i: F.substring(F.col("s"), i, F.lit(2)))).alias("pair")
     )
     rows = pairs.groupBy("random", "pair").count().collect()  # at most two for each pair of characters
-    counts = [[_UNSEEN] * _CODES**2 for _ in range(2)]
+    counts = [[0.0] * _CODES**2 for _ in range(2)]
     for kind, pair, n in rows:
         counts[kind][(ord(pair[0]) - _FIRST) * _CODES + ord(pair[1]) - _FIRST] += n
     log_p = []
     for table in counts:
-        before = [sum(table[a * _CODES : (a + 1) * _CODES]) for a in range(_CODES)]
-        log_p.append([math.log(n / before[k // _CODES]) for k, n in enumerate(table)])
+        firsts = [sum(table[a * _CODES : (a + 1) * _CODES]) for a in range(_CODES)]
+        seconds = [sum(table[b::_CODES]) + _UNSEEN for b in range(_CODES)]
+        total = sum(seconds)
+        # What rarely or never follows a character is as likely as it is anywhere.
+        log_p.append(
+            [
+                math.log((n + _BACK_OFF * seconds[k % _CODES] / total) / (firsts[k // _CODES] + _BACK_OFF))
+                for k, n in enumerate(table)
+            ]
+        )
     return [r - o for o, r in zip(*log_p)]
 
 
@@ -113,7 +122,7 @@ def find_secrets(docs: DataFrame, text: str = "text", training_rows: int = TRAIN
     A column of docs called secrets is replaced.
     """
     spark = docs.sparkSession
-    # About training_rows rows by a hash of their text's length and start, wherever they lie; all, if there are fewer.
+    # About training_rows rows by a hash of their text, wherever they lie; all, if there are fewer.
     every = max(1, docs.count() // training_rows)
     sample = docs.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0)
     ratios = pair_ratios(spark, sample, text)
