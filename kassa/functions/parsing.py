@@ -36,10 +36,11 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# Anchored patterns of the accepted text forms.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Patterns of the accepted text forms; they cover the whole text, a line break at its end included.
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+MICROSECONDS_PATTERN = TIMESTAMP_PATTERN.replace(r"\z", r"(\.[0-9]{1,6})?\z")
 
 
 def null_if_missing(c: str | Column) -> Column:
@@ -58,21 +59,23 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def parse_timestamp_ntz(text: Column) -> Column:
+def parse_timestamp_ntz(text: Column, microseconds: bool = False) -> Column:
     """'yyyy-MM-dd HH:mm:ss' to a zone-less timestamp; NULL unless it is a real time.
 
+    With microseconds a fraction of up to six digits may follow.
+
     The parts are range-checked and assembled with try_make_timestamp_ntz, so
     the result never depends on the session time zone and a day such as
     2024-12-32 or a second of 60 gives NULL.
     """
-    ok = text.rlike(TIMESTAMP_PATTERN)
+    ok = text.rlike(MICROSECONDS_PATTERN if microseconds else TIMESTAMP_PATTERN)
 
     def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
-    hh, mi, ss = part(12, 2), part(15, 2), part(18, 2)
-    in_range = (hh <= 23) & (mi <= 59) & (ss <= 59)
+    hh, mi, ss = part(12, 2), part(15, 2), F.substring(text, 18, 9).try_cast("decimal(16,6)")
+    in_range = (hh <= 23) & (mi <= 59) & (ss < 60)
     ts = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), hh, mi, ss.cast("decimal(16,6)")
+        part(1, 4), part(6, 2), part(9, 2), hh, mi, ss
     )
     return F.when(ok & in_range, ts)

@@ -104,6 +104,10 @@ def classify_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return classification.classify_products(_t(spark, source_dir))
 
 
+def class_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return classification.class_history(_t(spark, source_dir))
+
+
 # Audits.
 def branch_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.branch_kinds(_t(spark, source_dir))

@@ -54,21 +54,6 @@ def purged_units_by(
     return units_by(kept, *names, measure="units")
 
 
-def units_by_hour_weekday(sales: DataFrame, keep_null_cell: bool = True) -> DataFrame:
-    """The sparse grid of positive units per (hour, ISO weekday).
-
-    A NULL sold_at makes one cell with hour and weekday NULL; empty cells do
-    not exist. The grid has at most 24 * 7 + 1 rows whatever the input size.
-    """
-    cells = positive_sales(sales).select(
-        hour_of_day("sold_at").alias("hour"), iso_weekday("sold_at").alias("weekday"), "quantity"
-    )
-    grid = units_by(cells, "hour", "weekday")
-    if not keep_null_cell:
-        grid = grid.where(F.col("hour").isNotNull())
-    return grid
-
-
 def regroup(cells: DataFrame, key: str) -> DataFrame:
     """Re-aggregates the hour-weekday grid to one of its keys; the NULL cell drops."""
     return cells.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("units").alias("units"))

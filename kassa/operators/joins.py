@@ -1,7 +1,7 @@
 """Joins of facts to dimensions, with a size check before any broadcast.
 
-A dimension side is broadcast only after an explicit bounded count proves it
-small (at most ``max_rows`` rows). Beyond that bound a row-level join splits
+A dimension side is broadcast only after an explicit count proves it
+small (in rows and bytes). Beyond that bound a row-level join splits
 off its hot keys: a sample of the fact side's key finds the few keys that
 hold a large share of the rows, their dimension rows (a bounded set, one per
 key) are broadcast to the hot fact rows, and only the remaining rows take the
@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Upper bound of rows for a broadcast dimension side. Keys here are short
-# strings, so this keeps a broadcast relation well under a hundred megabytes.
+# Upper bounds of a broadcast dimension side: its rows, and the bytes of its values.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 100_000_000
 
 # A key is hot when it holds at least this share of the sampled fact rows;
 # so there are at most 1 / HOT_SHARE hot keys.
@@ -30,27 +31,29 @@ HOT_MIN_SAMPLED = 10
 HOT_DIM_MAX_ROWS = 100_000
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when df has at most max_rows rows; reads no more than max_rows + 1 rows per task."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks df for broadcast when a bounded count proves it small, else returns it as is."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def row_count_at_most(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when df has at most max_rows rows and max_bytes of values; one partial sum per task is all that moves."""
+    width = sum(
+        (F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType == T.StringType() else F.lit(16) for f in df.schema.fields),
+        F.lit(0),
+    )
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE, fraction: float | None = None) -> list:
     """Keys holding at least `share` of a sample of the fact rows (at most 1 / share keys)."""
     fraction = HOT_SAMPLE_FRACTION if fraction is None else fraction
     sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=HOT_SAMPLE_SEED)
-    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    counted = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()  # read twice, sampled once
     total = counted.agg(F.sum("n")).first()[0] or 0
     if total == 0:
+        counted.unpersist()
         return []
     limit = max(1, int(round(1 / share)))
     hot = counted.where(F.col("n") >= F.lit(max(share * total, HOT_MIN_SAMPLED)))
     rows = hot.orderBy(F.desc("n")).limit(limit).collect()
+    counted.unpersist()
     return [r[key] for r in rows]
 
 

@@ -19,8 +19,3 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     return counted.where(any_null | (F.col("n") > 1))
-
-
-def has_key_violation(df: DataFrame, keys: Sequence[str]) -> bool:
-    """True as soon as one NULL or repeated key exists."""
-    return len(key_violations(df, keys).take(1)) > 0

@@ -118,7 +118,7 @@ def export_ranked_csv(report: DataFrame, order: list, dest: str, schema: T.Struc
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("row_id"), *report.columns
     )
     write_csv(numbered.coalesce(1), dest, header=True)
-    return read_csv(report.sparkSession, dest, schema, header=True)
+    return read_csv(report.sparkSession, dest, schema, header=True, multi_line=True)  # names may hold line breaks
 
 
 def cluster_sales(

@@ -9,10 +9,10 @@ a quoted one, zone-less timestamps with microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kassa.functions.parsing import MISSING_TOKENS
+from kassa.functions.parsing import MISSING_TOKENS, parse_bigint, parse_double, parse_timestamp_ntz
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -107,13 +107,22 @@ def scan_csv_extract(
         *[F.when(F.col(f.name).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(f.name)).alias(f.name)
           for f in schema.fields]
     )
-    typed = cleaned.select(
-        *[(F.col(f.name) if f.dataType == T.StringType() else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-          for f in schema.fields]
-    )
+
+    def typed_value(f: T.StructField) -> Column:
+        """The value, or NULL for text such as `1.5d`, `inf` or a time with a zone, which a plain cast accepts."""
+        text = F.col(f.name)
+        if f.dataType == T.StringType():
+            return text
+        if f.dataType == T.DoubleType():
+            return parse_double(text)
+        if f.dataType == T.TimestampNTZType():
+            return parse_timestamp_ntz(text, microseconds=True)
+        return parse_bigint(text).try_cast(f.dataType)
+
+    typed = cleaned.select(*[typed_value(f).alias(f.name) for f in schema.fields])
     checks = [
         F.sum(
-            F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), 1).otherwise(0)
+            F.when(F.col(f.name).isNotNull() & typed_value(f).isNull(), 1).otherwise(0)
         ).alias(f"bad_{f.name}")
         for f in schema.fields
         if f.dataType != T.StringType()

@@ -120,6 +120,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return f"{base.rstrip('/')}/kassa/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written once to a fresh shared folder and read back, so that all later uses see the same values."""
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder: spark.checkpoint.dir, else the context's checkpoint dir.
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kassa.operators.ranking import with_row_id
 from kassa.plans import storage
 from kassa.plans.storage import KeyViolationError
-from kassa.sources.csv import read_csv, write_csv
+from kassa.sources.csv import read_csv, scan_csv_extract, write_csv
 from kassa.sources.tables import GOODS_SCHEMA, SALES_SCHEMA
 
 from golden import golden_tables
@@ -32,7 +34,7 @@ def test_csv_round_trip_keeps_text(spark):
 
 
 def test_split_csv_bounds_files_and_keeps_rows(spark):
-    rows = [(i, None if i % 7 == 0 else None, "b" if i % 3 else ' "q, x" ', "p", i / 8.0 if i % 5 else None, 1.0) for i in range(2500)]
+    rows = [(i, None if i % 7 == 0 else datetime.datetime(2024, 1, 2, 3, 4, 5, i), "b" if i % 3 else ' "q, x" ', "p", i / 8.0 if i % 5 else None, 1.0) for i in range(2500)]
     df = spark.createDataFrame(rows, SALES_SCHEMA).repartition(3)
     dest = os.path.join(scratch(), "split")
     back = storage.split_csv(df, dest, chunk_rows=1000)
@@ -147,3 +149,21 @@ def test_csv_extracts_load_like_parquet_and_fail_whole(spark):
     with pytest.raises(BadValueError):
         ingest_csv_extracts(spark, f"{bad}/csv", f"{root}/tables")
     assert spark.read.parquet(f"{root}/tables/turnover").count() == 14
+
+
+def test_exported_names_keep_line_breaks(spark):
+    report = spark.createDataFrame([("two\nlines", 3.0), ("a\r\nb", 2.0), ("plain", 1.0)], "product_name string, units double")
+    schema = "row_id int, product_name string, units double"
+    back = storage.export_ranked_csv(report, [F.desc("units")], os.path.join(scratch(), "csv"), StructType.fromDDL(schema))
+    assert [tuple(r) for r in back.orderBy("row_id").collect()] == [(0, "two\nlines", 3.0), (1, "a\r\nb", 2.0), (2, "plain", 1.0)]
+
+
+def test_values_that_only_a_lax_cast_accepts_are_counted_as_bad(spark):
+    # Deliberately bad text, made up for the test.
+    path = os.path.join(scratch(), "bad.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id,sold_at,branch_ref,product_ref,quantity,amount\n")
+        f.write("1,2024-01-02 03:04:05.000006,b,p,1.5,2\n2,2024-01-02 03:04:05+03:00,b,p,1.5d,inf\n3,,b,p,1f,NaN\n")
+    typed, bad = scan_csv_extract(spark, path, SALES_SCHEMA)
+    assert bad.first().asDict() == {"bad_id": 0, "bad_sold_at": 1, "bad_quantity": 2, "bad_amount": 1}
+    assert typed.where("id = 1").first()["sold_at"] == datetime.datetime(2024, 1, 2, 3, 4, 5, 6)
