@@ -24,7 +24,6 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kassa.llm.tables import read
 
@@ -35,8 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Words remembered by a process at most; words, characters or tokens that are worked on together.
 REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 50_000
-CHARS_AT_ONCE = 2_000_000
-TOKENS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 250_000
 # Words of more bytes take the query that contracts all places of a pair in one step; at most 255.
 LONG_WORD = 100
 
@@ -244,19 +243,29 @@ def decode(docs: DataFrame, ranks: Broadcast, ids: str = "token_ids", decoded: s
     return docs.withColumn(decoded, joined(F.col(ids)))
 
 
-@F.pandas_udf(T.StringType())
-def _ids_digest(rows: pd.Series) -> pd.Series:
-    """SHA-256 of the ids as little-endian unsigned 32-bit numbers."""
-    return pd.Series([hashlib.sha256(np.asarray(r).astype("<u4").tobytes()).hexdigest() for r in rows], dtype=object)
+def digests(docs: DataFrame, ranks: Broadcast, text: str = "text", name: str = "coded") -> DataFrame:
+    """docs with the struct (n_tokens, ids_sha256, decoded_sha256) of each whole text.
+
+    The first hash is over the ids as little-endian unsigned 32-bit numbers, the second over the
+    bytes decoded from them. Both come from one pass, so that ids and bytes never leave their task.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(ranks)
+        for texts in batches:
+            ids = codec.encode(texts.tolist())
+            yield pd.DataFrame(
+                {
+                    "n_tokens": [len(x) for x in ids],
+                    "ids_sha256": [hashlib.sha256(x.tobytes()).hexdigest() for x in ids],
+                    "decoded_sha256": [hashlib.sha256(x).hexdigest() for x in codec.decode(ids)],
+                }
+            )
+
+    return docs.withColumn(name, coded(F.col(text)))
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
-    ranks = load_ranks(spark)
-    coded = decode(encode(read(spark, source_dir, "documents").select("doc_id", "text"), ranks), ranks)
-    return coded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return digests(read(spark, source_dir, "documents").select("doc_id", "text"), load_ranks(spark)).select("doc_id", "coded.*")

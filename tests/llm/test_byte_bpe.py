@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import tiktoken
@@ -21,6 +22,16 @@ def test_ids_match_the_reference_encoder_and_decode_to_the_text(spark, make_docs
         assert bytes(r["decoded"]) == text.encode()
 
 
+def test_digests_are_those_of_ids_and_bytes(spark, make_docs, odd_texts):
+    ranks = byte_bpe.load_ranks(spark)
+    docs = byte_bpe.encode(make_docs(odd_texts), ranks)
+    for r in byte_bpe.digests(docs, ranks).collect():
+        ids = b"".join(i.to_bytes(4, "little") for i in r["token_ids"])
+        text = (odd_texts[r["doc_id"]] or "").encode()
+        expected = (len(r["token_ids"]), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest())
+        assert tuple(r["coded"]) == expected
+
+
 def test_empty_table(spark, make_docs):
     ranks = byte_bpe.load_ranks(spark)
     assert byte_bpe.decode(byte_bpe.encode(make_docs(["x"]).limit(0), ranks), ranks).count() == 0
