@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kassa.llm import byte_bpe
 
 
-def test_ids_match_the_reference_encoder_and_decode_to_the_text(spark, make_docs, odd_texts, words):
+def test_ids_match_tiktoken_and_decode_to_the_text(spark, make_docs, odd_texts, words):
     ranks = byte_bpe.load_ranks(spark)
     rng = random.Random(2)
     texts = [*odd_texts, words(300, 1), "ab" * 3000, "aaab" * 500, "  two  spaces\n\n\tand tabs ", "don't 12345 x!?", "<|endoftext|>"]
