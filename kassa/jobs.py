@@ -2,18 +2,21 @@
 
 source_dir is a folder holding the extracts as Parquet tables named towns,
 goods, branches, turnover and turnover_chunks. Jobs that write (ingest,
-exports, published tables) write under a fresh folder below the session's
-shared checkpoint folder and return what they stored, read back.
+exports, published tables) write under dest, or a fresh folder below the session's
+shared checkpoint folder, and return what they stored, read back. A second run with the same
+dest replaces the tables, and the tables that ingest_tables stores can be the source_dir of the reports.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.operators.purge import purge_service_sales
-from kassa.plans import audits, classification, feed, pipeline, rankings, storage, time_profile
+from kassa.plans import audits, classification, feed, pipeline, rankings, revisions, storage, time_profile
 from kassa.sources.tables import read_chunk_lines, read_tables, shared_dir
 
 EXPORT_SCHEMA = T.StructType(
@@ -150,11 +153,11 @@ def chunk_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.chunk_file_audit(read_chunk_lines(spark, source_dir))
 
 
-def ingest_chunk_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_chunk_feed(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """Merges the feed into the sales, stores the quarantine and the sales table, returns the table."""
     t = _t(spark, source_dir)
     lines = read_chunk_lines(spark, source_dir)
-    dest = shared_dir(spark, "ingest_chunk_feed")
+    dest = dest or shared_dir(spark, "ingest_chunk_feed")
     feed.quarantine_chunk_lines(lines).write.mode("overwrite").parquet(f"{dest}/quarantine")
     feed.merge_feed(t.turnover, lines, t.goods).write.mode("overwrite").parquet(f"{dest}/sales")
     return spark.read.parquet(f"{dest}/sales")
@@ -164,27 +167,40 @@ def class_changes_after_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.class_changes_after_feed(_t(spark, source_dir), read_chunk_lines(spark, source_dir))
 
 
+def sales_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.sales_change_feed(_t(spark, source_dir), read_chunk_lines(spark, source_dir))
+
+
+def month_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.month_revisions(_t(spark, source_dir), read_chunk_lines(spark, source_dir))
+
+
+def like_for_like_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.like_for_like_stores(_t(spark, source_dir))
+
+
 # Loading, storing and exporting.
-def ingest_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return storage.ingest_tables(_t(spark, source_dir), shared_dir(spark, "ingest_tables"))
+def ingest_tables(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    return storage.ingest_tables(_t(spark, source_dir), dest or shared_dir(spark, "ingest_tables"))
 
 
-def split_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return storage.split_csv(_t(spark, source_dir).turnover, shared_dir(spark, "split_csv"), chunk_rows=100_000)
+def split_csv(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    return storage.split_csv(_t(spark, source_dir).turnover, dest or shared_dir(spark, "split_csv"), chunk_rows=100_000)
 
 
-def export_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+def export_report_csv(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """Top store products as one CSV file with a header and row_id, read back."""
     report = rankings.top_store_products(_t(spark, source_dir))
     order = [F.col("units").desc_nulls_last(), F.col("product_name").asc_nulls_last()]
-    return storage.export_ranked_csv(report, order, shared_dir(spark, "export_report_csv"), EXPORT_SCHEMA)
+    return storage.export_ranked_csv(report, order, dest or shared_dir(spark, "export_report_csv"), EXPORT_SCHEMA)
 
 
-def cluster_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def cluster_sales(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     """Purged sales stored bucketed and sorted by product, read back."""
     t = _t(spark, source_dir)
-    dest = shared_dir(spark, "cluster_sales")
-    return storage.cluster_sales(purge_service_sales(t.turnover, t.goods), "sales_by_product", dest)
+    dest = dest or shared_dir(spark, "cluster_sales")
+    table = f"sales_by_product_{zlib.crc32(source_dir.encode()):08x}"  # one table for each source
+    return storage.cluster_sales(purge_service_sales(t.turnover, t.goods), table, dest)
 
 
 def number_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,18 +209,18 @@ def number_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.number_sales(purge_service_sales(t.turnover, t.goods))
 
 
-def publish_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_classes(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     classes = classification.classify_products(_t(spark, source_dir))
-    dest = shared_dir(spark, "publish_classes")
+    dest = dest or shared_dir(spark, "publish_classes")
     return storage.publish_classes(classes, f"{dest}/csv", f"{dest}/table")
 
 
 # Pipelines.
-def run_all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pipeline.run_all_reports(_t(spark, source_dir), shared_dir(spark, "run_all_reports"))
+def run_all_reports(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    return pipeline.run_all_reports(_t(spark, source_dir), dest or shared_dir(spark, "run_all_reports"))
 
 
-def refresh_reports_after_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_reports_after_feed(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
     return pipeline.refresh_reports_after_feed(
-        _t(spark, source_dir), read_chunk_lines(spark, source_dir), shared_dir(spark, "refresh_reports")
+        _t(spark, source_dir), read_chunk_lines(spark, source_dir), dest or shared_dir(spark, "refresh_reports")
     )

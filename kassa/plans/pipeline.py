@@ -2,8 +2,8 @@
 
 Each report is written as a Parquet table under dest/reports/<name>; the
 manifest lists every stored report with its row count, read back from what
-was stored. The hour-weekday grid is computed once and persisted, since
-seven time reports derive from it.
+was stored. The sales are scanned twice: for the hour-weekday grid, from which
+the time reports derive, and for the units per branch and product behind all others.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.operators.aggregations import positive_sales, units_by
 from kassa.operators.purge import purge_service_products
 from kassa.plans import classification, feed, rankings, storage, time_profile
-from kassa.sources.tables import Tables
+from kassa.sources.tables import Tables, read_tables, stored
 
 # The reports a full run stores, in run order.
 REPORT_NAMES = (
@@ -61,9 +62,12 @@ def store_reports(t: Tables, dest: str, parallel: int = 4) -> DataFrame:
     from what was stored.
     """
     spark = t.turnover.sparkSession
+    # Rankings and classes need no more than the units of each branch and product: those sums stand in for the sales.
+    sums = units_by(positive_sales(t.turnover), "branch_ref", "product_ref", name="quantity")
+    summed = t.with_sales(stored(sums, "branch-product-units"))
     cells = time_profile.units_by_hour_weekday(t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        builders = report_builders(t, cells)
+        builders = report_builders(summed, cells)
 
         def store(name: str) -> tuple[str, int]:
             path = f"{dest}/reports/{name}"
@@ -81,7 +85,7 @@ def run_all_reports(t: Tables, dest: str) -> DataFrame:
     """Ingests t into dest/tables, stores every report over the clean tables and publishes the classes."""
     spark = t.turnover.sparkSession
     storage.ingest_tables(t, f"{dest}/tables")
-    clean = storage.read_stored_tables(spark, f"{dest}/tables")
+    clean = read_tables(spark, f"{dest}/tables")
     manifest = store_reports(clean, dest)
     classes = spark.read.parquet(f"{dest}/reports/classify_products")
     storage.publish_classes(classes, f"{dest}/classes_csv", f"{dest}/classes")

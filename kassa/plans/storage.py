@@ -11,6 +11,8 @@ window. Every write overwrites, so a rerun leaves the same tables.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from kassa.operators.purge import purge_service_products, purge_service_sales
 from kassa.operators.ranking import with_row_id
 from kassa.plans.audits import TABLE_KEYS, dimension_key_check
 from kassa.sources.csv import read_csv, scan_csv_extract, write_csv
-from kassa.sources.tables import SALES_SCHEMA, SCHEMAS, Tables
+from kassa.sources.tables import SALES_SCHEMA, SCHEMAS, Tables, read_tables
 
 
 class KeyViolationError(ValueError):
@@ -49,12 +51,12 @@ def clean_tables(t: Tables) -> Tables:
 def ingest_tables(t: Tables, dest: str) -> DataFrame:
     """Checks keys, purges and stores the four tables as Parquet under dest.
 
-    Returns table_name, row_count of the stored tables.
+    Returns table_name, row_count of the stored tables. dest can then be the source_dir of any report.
     """
     check_keys(t)
     clean = clean_tables(t)
     for name in TABLE_KEYS:
-        getattr(clean, name).write.mode("overwrite").parquet(f"{dest}/{name}")
+        getattr(clean, name).write.mode("overwrite").parquet(f"{dest}/{name}.parquet")
     return stored_manifest(t.towns.sparkSession, dest)
 
 
@@ -80,23 +82,52 @@ def ingest_csv_extracts(spark: SparkSession, csv_dir: str, dest: str) -> DataFra
     repeated key, fails the load and replaces nothing. Dimension files may
     hold quoted line breaks; the sales file is read splittable.
     """
-    typed, bad_rows = {}, []
-    for name, (file_name, multi_line) in CSV_FILES.items():
-        df, bad = scan_csv_extract(spark, f"{csv_dir.rstrip('/')}/{file_name}", SCHEMAS[name], multi_line=multi_line)
-        typed[name] = df
-        counts = bad.first().asDict()
-        bad_rows += [f"{name}.{col[4:]} x{n}" for col, n in counts.items() if n]
-    if bad_rows:
-        raise BadValueError("values that do not parse; nothing was replaced: " + ", ".join(bad_rows))
-    return ingest_tables(Tables(**typed), dest)
+    paths = {name: f"{csv_dir.rstrip('/')}/{file_name}" for name, (file_name, _) in CSV_FILES.items()}
+    typed = {}
+    for name, path in paths.items():
+        typed[name] = scan_csv_extract(spark, path, SCHEMAS[name], multi_line=CSV_FILES[name][1])
+    return ingest_tables(_checked(typed), dest)
+
+
+def _checked(scanned: dict[str, tuple[DataFrame, DataFrame]]) -> Tables:
+    """The scanned tables; raises BadValueError if any has values that do not parse."""
+    bad = {f"{name}.{col[4:]}": n for name, (_, counts) in scanned.items() for col, n in counts.first().asDict().items()}
+    if any(bad.values()):
+        found = ", ".join(f"{col} x{n}" for col, n in bad.items() if n)
+        raise BadValueError("values that do not parse; nothing was replaced: " + found)
+    return Tables(**{name: rows for name, (rows, _) in scanned.items()})
+
+
+def load_chunks(spark: SparkSession, csv_dir: str, dest: str) -> DataFrame:
+    """Loads headerless CSV files as split_csv writes them, a folder for each of the four tables, into stored tables.
+
+    Columns bind by position and every row is kept as it is: only an unquoted empty field is NULL,
+    and nothing is purged. All values and keys are checked before any table is replaced. As the files hold
+    a bounded number of rows, each can be read whole and texts may hold line breaks. Returns
+    the rows of all stored tables, with table_name; columns that a table lacks are NULL.
+    """
+    scanned = {
+        name: scan_csv_extract(spark, f"{csv_dir.rstrip('/')}/{name}", SCHEMAS[name], header=False, multi_line=True, missing=())
+        for name in TABLE_KEYS
+    }
+    t = _checked(scanned)
+    check_keys(t)
+    for name in TABLE_KEYS:
+        getattr(t, name).write.mode("overwrite").parquet(f"{dest}/{name}.parquet")
+    return stacked(read_tables(spark, dest))
 
 
-def read_stored_tables(spark: SparkSession, dest: str) -> Tables:
-    return Tables(**{name: spark.read.schema(SCHEMAS[name]).parquet(f"{dest}/{name}") for name in TABLE_KEYS})
+def stacked(t: Tables) -> DataFrame:
+    """The rows of all four tables in one frame: table_name and every column of any of them."""
+    first, *others = (getattr(t, name).select(F.lit(name).alias("table_name"), "*") for name in TABLE_KEYS)
+    for rows in others:
+        first = first.unionByName(rows, allowMissingColumns=True)
+    columns = ["id", "city_ref", "city_name", "product_ref", "product_name", "branch_ref", "branch_name", "short_name", "region"]
+    return first.select("table_name", *columns, "sold_at", "quantity", "amount")
 
 
 def stored_manifest(spark: SparkSession, dest: str) -> DataFrame:
-    stored = read_stored_tables(spark, dest)
+    stored = read_tables(spark, dest)
     rows = [(name, getattr(stored, name).count()) for name in TABLE_KEYS]
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
@@ -121,14 +152,22 @@ def export_ranked_csv(report: DataFrame, order: list, dest: str, schema: T.Struc
     return read_csv(report.sparkSession, dest, schema, header=True, multi_line=True)  # names may hold line breaks
 
 
-def cluster_sales(
-    sales: DataFrame, table: str, path: str, buckets: int | None = None
-) -> DataFrame:
-    """Stores sales bucketed and sorted by product_ref as an external table at path; returns it read back."""
+# Sales in one bucket, about, and the files that each bucket is dealt over, so that no task writes all of a hot product.
+BUCKET_ROWS = 5_000_000
+BUCKET_FILES = 4
+
+
+def cluster_sales(sales: DataFrame, table: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Stores sales bucketed and sorted by product_ref as an external table at path; returns it read back.
+
+    The number of buckets follows the number of sales, and each bucket has BUCKET_FILES files at most.
+    """
     spark = sales.sparkSession
-    n = buckets or max(8, spark.sparkContext.defaultParallelism)
+    n = buckets or max(8, math.ceil(sales.count() / BUCKET_ROWS))
+    bucket, share = F.pmod(F.hash("product_ref"), F.lit(n)), F.pmod(F.xxhash64("id"), F.lit(BUCKET_FILES))
     (
-        sales.write.mode("overwrite")
+        sales.repartition(n * BUCKET_FILES, bucket, share)
+        .write.mode("overwrite")
         .bucketBy(n, "product_ref")
         .sortBy("product_ref")
         .option("path", path)
@@ -154,6 +193,17 @@ def publish_classes(classes: DataFrame, csv_dest: str, table_path: str) -> DataF
 
 
 # Reference SQL (DuckDB): the rows these jobs must store or read back.
+LOAD_CHUNKS_SQL = """
+SELECT table_name, id, city_ref, city_name, product_ref, product_name, branch_ref, branch_name, short_name, region,
+       sold_at, quantity, amount
+FROM (
+  SELECT 'towns' AS table_name, * FROM towns
+  UNION ALL BY NAME SELECT 'goods' AS table_name, * FROM goods
+  UNION ALL BY NAME SELECT 'branches' AS table_name, * FROM branches
+  UNION ALL BY NAME SELECT 'turnover' AS table_name, * FROM turnover
+)
+"""
+
 NUMBER_SALES_SQL = """
 WITH services AS (
   SELECT product_ref FROM goods

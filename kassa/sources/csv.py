@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kassa.functions.parsing import MISSING_TOKENS, parse_bigint, parse_double, parse_timestamp_ntz
+from kassa.sources.tables import stored
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -91,22 +92,25 @@ def read_csv(
 
 
 def scan_csv_extract(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    header: bool = True,
+    multi_line: bool = False,
+    missing: tuple[str, ...] = MISSING_TOKENS,
 ) -> tuple[DataFrame, DataFrame]:
     """Reads an extract as text, turns missing-value tokens into NULL and casts to the schema.
 
     Returns the typed rows and a one-row frame with, per typed column, the
     number of values that are present but do not cast (bad_<column>); a
-    loader checks that frame before it stores anything.
+    loader checks that frame before it stores anything. The files are parsed once, into the shared work folder.
     """
     from pyspark.sql import functions as F
 
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = read_csv(spark, path, text_schema, header=header, multi_line=multi_line)
-    cleaned = raw.select(
-        *[F.when(F.col(f.name).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(f.name)).alias(f.name)
-          for f in schema.fields]
-    )
+    if missing:
+        raw = raw.select(*[F.when(~F.col(c).isin(*missing), F.col(c)).alias(c) for c in raw.columns])
 
     def typed_value(f: T.StructField) -> Column:
         """The value, or NULL for text such as `1.5d`, `inf` or a time with a zone, which a plain cast accepts."""
@@ -119,13 +123,13 @@ def scan_csv_extract(
             return parse_timestamp_ntz(text, microseconds=True)
         return parse_bigint(text).try_cast(f.dataType)
 
-    typed = cleaned.select(*[typed_value(f).alias(f.name) for f in schema.fields])
-    checks = [
-        F.sum(
-            F.when(F.col(f.name).isNotNull() & typed_value(f).isNull(), 1).otherwise(0)
-        ).alias(f"bad_{f.name}")
-        for f in schema.fields
-        if f.dataType != T.StringType()
-    ]
-    bad = cleaned.agg(*checks) if checks else cleaned.agg(F.lit(0).alias("bad_none"))
-    return typed, bad
+    checked = [f for f in schema.fields if f.dataType != T.StringType()]
+    staged = stored(
+        raw.select(
+            *[typed_value(f).alias(f.name) for f in schema.fields],
+            *[(F.col(f.name).isNotNull() & typed_value(f).isNull()).alias(f"bad_{f.name}") for f in checked],
+        ),
+        "csv-extract",
+    )
+    bad = staged.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(f"bad_{f.name}").alias(f"bad_{f.name}") for f in checked])
+    return staged.select(*schema.names), bad.drop("n_rows")

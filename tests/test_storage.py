@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kassa.operators.ranking import with_row_id
-from kassa.plans import storage
+from kassa import jobs
+from kassa.plans import rankings, storage
 from kassa.plans.storage import KeyViolationError
 from kassa.sources.csv import read_csv, scan_csv_extract, write_csv
 from kassa.sources.tables import GOODS_SCHEMA, SALES_SCHEMA
@@ -50,11 +51,11 @@ def test_ingest_fails_on_repeated_key_and_replaces_nothing(spark):
     t = golden_tables(spark)
     dest = os.path.join(scratch(), "tables")
     storage.ingest_tables(t, dest)
-    before = {name: spark.read.parquet(f"{dest}/{name}").count() for name in ("towns", "goods", "branches", "turnover")}
+    before = {name: spark.read.parquet(f"{dest}/{name}.parquet").count() for name in ("towns", "goods", "branches", "turnover")}
     bad = t._replace(turnover=t.turnover.unionByName(t.turnover.limit(1)))
     with pytest.raises(KeyViolationError):
         storage.ingest_tables(bad, dest)
-    after = {name: spark.read.parquet(f"{dest}/{name}").count() for name in before}
+    after = {name: spark.read.parquet(f"{dest}/{name}.parquet").count() for name in before}
     assert before == after == {"towns": 3, "goods": 7, "branches": 6, "turnover": 14}
 
 
@@ -136,7 +137,7 @@ def test_csv_extracts_load_like_parquet_and_fail_whole(spark):
         write_csv(getattr(t, name), f"{root}/csv/{file_name}", header=True)
     got = sorted(tuple(r) for r in ingest_csv_extracts(spark, f"{root}/csv", f"{root}/tables").collect())
     assert got == [("branches", 6), ("goods", 9), ("towns", 3), ("turnover", 14)]
-    stored = {r["product_ref"]: r["product_name"] for r in spark.read.parquet(f"{root}/tables/goods").collect()}
+    stored = {r["product_ref"]: r["product_name"] for r in spark.read.parquet(f"{root}/tables/goods.parquet").collect()}
     assert stored["007"] == "Ручка\nсиняя" and stored["p11"] is None
 
     # Made-up corrupt sales file: one quantity that is not a number.
@@ -148,7 +149,7 @@ def test_csv_extracts_load_like_parquet_and_fail_whole(spark):
         write_csv(df, f"{bad}/csv/{file_name}", header=True)
     with pytest.raises(BadValueError):
         ingest_csv_extracts(spark, f"{bad}/csv", f"{root}/tables")
-    assert spark.read.parquet(f"{root}/tables/turnover").count() == 14
+    assert spark.read.parquet(f"{root}/tables/turnover.parquet").count() == 14
 
 
 def test_exported_names_keep_line_breaks(spark):
@@ -167,3 +168,40 @@ def test_values_that_only_a_lax_cast_accepts_are_counted_as_bad(spark):
     typed, bad = scan_csv_extract(spark, path, SALES_SCHEMA)
     assert bad.first().asDict() == {"bad_id": 0, "bad_sold_at": 1, "bad_quantity": 2, "bad_amount": 1}
     assert typed.where("id = 1").first()["sold_at"] == datetime.datetime(2024, 1, 2, 3, 4, 5, 6)
+
+
+def test_headerless_files_load_exactly_or_not_at_all(spark):
+    t = golden_tables(spark)
+    # Made-up names that a careless CSV reader would change.
+    odd_names = [(20, "q1", ""), (21, "q2", None), (22, "q3", ' a,"b"\\ '), (23, "q4", "two\nlines\r"), (24, "q5", "NA")]
+    t = t._replace(goods=spark.createDataFrame(odd_names, t.goods.schema))
+    root = scratch()
+    for name, rows in t._asdict().items():
+        write_csv(rows, f"{root}/csv/{name}", header=False, max_rows_per_file=3)
+    for _ in range(2):
+        loaded = storage.load_chunks(spark, f"{root}/csv", f"{root}/tables")
+        for name, rows in t._asdict().items():
+            got = loaded.where(f"table_name = '{name}'").select(*rows.columns)
+            assert got.exceptAll(rows).isEmpty() and rows.exceptAll(got).isEmpty()
+
+    wrong = t.turnover.withColumn("quantity", F.lit("1.5d"))
+    write_csv(wrong, f"{root}/csv/turnover", header=False)
+    with pytest.raises(storage.BadValueError):
+        storage.load_chunks(spark, f"{root}/csv", f"{root}/tables")
+    assert spark.read.parquet(f"{root}/tables/turnover.parquet").exceptAll(t.turnover).isEmpty()
+
+
+def test_reports_run_on_stored_tables(spark):
+    t = golden_tables(spark)
+    dest = os.path.join(scratch(), "tables")
+    storage.ingest_tables(t, dest)
+    assert jobs.top_stores(spark, dest).collect() == rankings.top_stores(t).collect()
+
+
+def test_clustered_files_follow_the_buckets(spark):
+    sales = spark.range(20_000).selectExpr(
+        "id", "NULL AS sold_at", "'b1' AS branch_ref", "concat('p', if(id % 3 = 0, 0, id % 500)) AS product_ref", "1.0D AS quantity", "1.0D AS amount"
+    ).repartition(16)
+    path = os.path.join(scratch(), "clustered")
+    storage.cluster_sales(sales.withColumn("sold_at", F.lit(None).cast("timestamp_ntz")), "test_clustered_files", path, buckets=4)
+    assert 4 <= len(glob.glob(os.path.join(path, "*.parquet"))) <= 4 * storage.BUCKET_FILES
