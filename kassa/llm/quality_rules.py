@@ -5,7 +5,8 @@ texts that are very short or mostly repeat themselves. The other rejects texts
 whose statistics are far from those of their own language and source: a
 minimum-covariance-determinant (MCD) estimate gives each group a centre and a
 covariance that its outliers cannot pull, and a text whose Mahalanobis distance
-exceeds a chi-square limit goes.
+exceeds a chi-square limit goes. Texts of a small group are measured against the
+next wider one: their language, or else all texts.
 
 Everything runs as DataFrame expressions. Estimates are sums per group, so a
 source that holds most of the rows is summed where it lies.
@@ -27,7 +28,7 @@ MAX_REPEAT_PERCENT = 50
 # Share of a group's rows that the estimate rests on, and rounds of refinement.
 CORE_SHARE = 0.75
 STEPS = 3
-# Groups with fewer rows have no stable covariance; their texts are only held to the fixed rule.
+# Groups with fewer rows have no stable covariance of their own; the next wider group stands in for them.
 MIN_GROUP = 100
 # A distance beyond this is an outlier. Five normal values exceed it once in ten million rows; the
 # statistics of real texts have longer tails than that, so the limit leaves them room.
@@ -94,12 +95,20 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _spread(rows: DataFrame, groups: list[str], factor: float) -> DataFrame:
+def _group_keys(groups: list[str]) -> list[Column]:
+    """The groups a row belongs to, narrowest first: by all columns, by all but the last, and so on to that of all rows."""
+    return [
+        F.struct(F.lit(n).alias("n"), *[F.when(F.lit(i < n), F.col(g)).alias(f"g{i}") for i, g in enumerate(groups)])
+        for n in range(len(groups), -1, -1)
+    ]
+
+
+def _spread(rows: DataFrame, factor: float) -> DataFrame:
     """Centre (m_i) and covariance of each group, the latter as its lower Cholesky factor (l_i_j)."""
     d = range(len(FEATURES))
     sums = {f"m_{i}": F.avg(FEATURES[i]) for i in d}
     sums |= {f"c_{i}_{j}": F.covar_pop(FEATURES[i], FEATURES[j]) * factor for i in d for j in range(i + 1)}
-    out = rows.groupBy(*groups).agg(*[v.alias(k) for k, v in sums.items()])
+    out = rows.groupBy("__group").agg(*[v.alias(k) for k, v in sums.items()])
     for j in d:
         below = sum((F.col(f"l_{j}_{k}") ** 2 for k in range(j)), F.lit(0.0))
         own = F.col(f"c_{j}_{j}") + F.lit(LEAST_VARIANCE[j]) - below
@@ -110,10 +119,9 @@ def _spread(rows: DataFrame, groups: list[str], factor: float) -> DataFrame:
     return out.drop(*[c for c in sums if c.startswith("c_")])
 
 
-def _with_distance(rows: DataFrame, estimates: DataFrame, groups: list[str]) -> DataFrame:
+def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """rows with distance2, their squared Mahalanobis distance, null where the group has no estimate."""
-    same = [rows[g].eqNullSafe(estimates[g]) for g in groups]
-    out = rows.join(estimates, same, "left").drop(*[estimates[g] for g in groups])
+    out = rows.join(estimates, "__group", "left")
     for i, name in enumerate(FEATURES):  # forward substitution
         dot = sum((F.col(f"l_{i}_{k}") * F.col(f"y_{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"y_{i}", (F.col(name) - F.col(f"m_{i}") - dot) / F.col(f"l_{i}_{i}"))
@@ -127,16 +135,26 @@ def robust_distances(stats: DataFrame, groups: list[str], steps: int = STEPS, mi
     The first estimate takes each statistic's median and the spread of its middle half. Each
     refinement then takes centre and covariance of the CORE_SHARE of rows that are nearest by the
     estimate before, which never raises the determinant. Rows whose group has under min_group rows
-    get a null distance. stats is read several times: pass a stored table.
+    are measured by the estimate of the narrowest wider group that has as many (the last of groups
+    is left out first), or by that of all rows. stats is read several times: pass a stored table.
     """
-    rows = stats.withColumns(_features())
+    features = stats.withColumns(_features())
+    rows = features.select(F.explode(F.array(*_group_keys(groups))).alias("__group"), *FEATURES)
     d = range(len(FEATURES))
-    quartiles = rows.groupBy(*groups).agg(
+    quartiles = rows.groupBy("__group").agg(
         F.count(F.lit(1)).alias("n_group"),
         *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, name in enumerate(FEATURES)],
     )
-    estimate = quartiles.where(F.col("n_group") >= min_group).select(
-        *groups,
+    quartiles = stored(quartiles, "quality-quartiles")
+    own = quartiles.where(F.col("__group.n") == len(groups)).select(
+        F.col("__group").alias("__own"),
+        F.posexplode(F.array(*_group_keys([f"__group.g{i}" for i in range(len(groups))]))).alias("__wider", "__group"),
+    )
+    large = quartiles.where((F.col("n_group") >= min_group) | (F.col("__group.n") == 0)).select("__group")
+    serving = own.join(large, "__group").groupBy("__own").agg(F.min_by("__group", "__wider").alias("__group"))
+    serving = stored(serving, "quality-groups")
+    estimate = quartiles.join(serving.select("__group").distinct(), "__group").select(
+        "__group",
         *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in d],
         *[
             F.sqrt(((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2 + LEAST_VARIANCE[i]).alias(f"l_{i}_{i}")
@@ -146,15 +164,13 @@ def robust_distances(stats: DataFrame, groups: list[str], steps: int = STEPS, mi
     )
     for step in range(steps):
         estimate = stored(estimate, f"quality-estimate-{step}")
-        near = _with_distance(rows, estimate, groups).where(F.col("distance2").isNotNull())
-        core = near.groupBy(*groups).agg(F.percentile_approx("distance2", CORE_SHARE, 1000).alias("core2"))
-        core = stored(core, f"quality-core-{step}")
-        same = [estimate[g].eqNullSafe(core[g]) for g in groups]
-        limits = estimate.join(core, same).drop(*[core[g] for g in groups])
-        inside = _with_distance(rows, limits, groups).where(F.col("distance2") <= F.col("core2"))
-        estimate = _spread(inside, groups, CORE_FACTOR)
-    estimate = stored(estimate, "quality-estimate")
-    return _with_distance(rows, estimate, groups).drop(*FEATURES)
+        near = _with_distance(rows, estimate).where(F.col("distance2").isNotNull())
+        core = near.groupBy("__group").agg(F.percentile_approx("distance2", CORE_SHARE, 1000).alias("core2"))
+        limits = estimate.join(stored(core, f"quality-core-{step}"), "__group")
+        inside = _with_distance(rows, limits).where(F.col("distance2") <= F.col("core2"))
+        estimate = _spread(inside, CORE_FACTOR)
+    estimate = serving.join(stored(estimate, "quality-estimate"), "__group").drop("__group").withColumnRenamed("__own", "__group")
+    return _with_distance(features.withColumn("__group", _group_keys(groups)[0]), estimate).drop("__group", *FEATURES)
 
 
 def judge(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:

@@ -31,6 +31,16 @@ def test_outliers_of_a_group_go_and_ordinary_texts_stay(make_docs, words):
     assert not any(rows[i]["kept"] or rows[i]["base_failed"] for i in range(150, 155))
 
 
+def test_small_groups_are_judged_by_the_next_wider_one(spark, make_docs, words):
+    """By their language if that has enough texts, else by all texts."""
+    strange = " ".join(w + "$$$###" for w in words(120, 900).split())
+    small = [(500, words(90, 500), "en", "forum"), (501, strange, "en", "forum"), (502, words(95, 502), "de", None), (503, strange, "de", None)]
+    docs = make_docs([words(80 + 3 * i, i) for i in range(120)]).select("doc_id", "text", "lang", "source")
+    rows = {r["doc_id"]: r for r in quality_rules.judge(docs.union(spark.createDataFrame(small, docs.schema))).collect()}
+    assert len(rows) == 124 and all(r["distance2"] is not None for r in rows.values())
+    assert {i for i, r in rows.items() if not r["kept"]} == {501, 503}
+
+
 def test_empty_table_and_null_groups(spark, make_docs, words):
     assert quality_rules.judge(make_docs([]).limit(0)).count() == 0
     docs = spark.createDataFrame([(1, words(60, 1), None, None), (2, None, None, None)], "doc_id long, text string, lang string, source string")
