@@ -30,9 +30,8 @@ CORE_SHARE = 0.75
 STEPS = 3
 # Groups with fewer rows have no stable covariance of their own; the next wider group stands in for them.
 MIN_GROUP = 100
-# A distance beyond this is an outlier. Five normal values exceed it once in ten million rows; the
-# statistics of real texts have longer tails than that, so the limit leaves them room.
-MAX_DISTANCE2 = 60.0
+# A squared distance beyond this is an outlier: the 0.999 quantile of chi-square for five values.
+MAX_DISTANCE2 = 20.515
 # Spread that each statistic has at least (as a variance), so that one which is constant in
 # a group does not make every small deviation an outlier.
 FEATURES = ("f_length", "f_word", "f_symbols", "f_lines", "f_repeats")

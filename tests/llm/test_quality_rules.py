@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter
 
@@ -41,6 +42,15 @@ def test_small_groups_are_judged_by_the_next_wider_one(spark, make_docs, words):
     assert {i for i, r in rows.items() if not r["kept"]} == {501, 503}
 
 
+def test_verdicts_agree_with_labels_that_no_limit_was_fitted_to(spark):
+    """Of the labelled texts that pass the fixed limits, all poor ones are outliers and no good one is."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null").select("doc_id", "quality")
+    judged = quality_rules.quality_verdicts(spark, folder).where("not base_failed").join(labels, "doc_id")
+    kept = {(r["quality"], r["kept"]): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
+    assert set(kept) == {(0, False), (1, True)}
+
+
 def test_empty_table_and_null_groups(spark, make_docs, words):
     assert quality_rules.judge(make_docs([]).limit(0)).count() == 0
     docs = spark.createDataFrame([(1, words(60, 1), None, None), (2, None, None, None)], "doc_id long, text string, lang string, source string")
