@@ -14,24 +14,40 @@ from kassa.llm import byte_bpe, decontamination, quality_rules, secret_scan, sim
 from kassa.llm.tables import read, stored
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of docs whose doc_id is in ids, in docs' own columns."""
-    return docs.join(ids.select(F.col("doc_id").alias("__kept")), F.col("doc_id") == F.col("__kept"), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """docs with a number for each row, written once so that it stays; a doc_id can be missing or stand in several rows."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The numbered rows with their number as doc_id."""
+    return rows.withColumn("doc_id", F.col("__row")).drop("__row")
+
+
+def _keep(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The numbered rows whose number is a doc_id of ids, without the number."""
+    return rows.join(ids.select(F.col("doc_id").alias("__kept")), F.col("__row") == F.col("__kept"), "left_semi").drop("__row")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Without documents that fail the fixed quality limits or are outliers of their language and source."""
-    return _keep(docs, quality_rules.judge(docs).where("kept"))
+    rows = _numbered(docs)
+    return _keep(rows, quality_rules.judge(_by_row(rows)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each near-duplicate component: the one with the least doc_id."""
-    return _keep(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    """One document of each near-duplicate component: the one with the least doc_id, or one without if none has any."""
+    rows = _numbered(docs)
+    found = simhash.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
+    first = found.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return _keep(rows, first.select(F.col("first.__row").alias("doc_id")))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Without documents that are contaminated with benchmark text."""
-    return _keep(docs, decontamination.judge(docs, read(spark, source_dir, "benchmark")).where("not contaminated"))
+    rows = _numbered(docs)
+    return _keep(rows, decontamination.judge(_by_row(rows), read(spark, source_dir, "benchmark")).where("not contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

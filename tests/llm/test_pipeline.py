@@ -18,6 +18,18 @@ def test_stages_keep_clean_documents_once(spark, tmp_path, make_docs, words):
     assert all(r["token_ids"] for r in rows.values())
 
 
+def test_rows_without_or_with_the_same_doc_id_are_judged_by_themselves(spark, tmp_path, make_docs, words):
+    spark.createDataFrame([(1, words(40, 500))], "item_id int, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
+    texts = [words(100 + i, i) for i in range(4)]
+    docs = make_docs([*texts, texts[0], texts[1], "too short"])
+    # Rows 0 and 4 are copies with one doc_id, 1 and 5 copies of which one has none, 2 has none, 3 and 6 share theirs.
+    ids = F.expr("case doc_id when 4 then 0 when 5 then null when 2 then null when 6 then 3 else doc_id end")
+    docs = docs.withColumn("doc_id", ids)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == sorted(zip(texts, [0, 1, None, 3]))
+
+
 def test_all_but_the_last_stage_keep_the_columns(spark, tmp_path, make_docs):
     docs = make_docs(["a b c"]).limit(0).withColumn("extra", F.lit(1))
     spark.createDataFrame([], "item_id int, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
