@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("towns", "goods", "branches", "turnover", "turnover_chunks")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from data import data_dir, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -37,14 +27,6 @@ def spark():
     yield session
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_sf001():
     return duck_for(data_dir("sf0.01"))

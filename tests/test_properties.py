@@ -9,7 +9,7 @@ from kassa.operators.purge import purge_service_products, purge_service_sales
 from kassa.plans import classification, rankings, time_profile
 from kassa.sources.tables import read_tables
 
-from conftest import data_dir
+from data import data_dir
 
 
 def rows(df):
