@@ -123,22 +123,26 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
     return machine
 
 
-def train(labelled: DataFrame, rows_per_class: int = ROWS_PER_CLASS, text: str = "text", label: str = "toxic") -> Broadcast:
-    """A machine fitted on about rows_per_class texts of each label, 0 and 1; rows with others are left out.
+def sampled(labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS, label: str = "toxic") -> DataFrame:
+    """About rows_per_class rows of each label, 0 and 1; rows with others are left out.
 
     The sample follows a hash of doc_id, so it does not depend on how the table is stored.
     """
-    known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
+    known = labels.where(F.col(label).isin(0, 1))
     numbers = {int(r[0]): r[1] for r in known.groupBy(label).count().collect()}
     spread = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     share = [min(1.0, rows_per_class / numbers.get(k, 1)) for k in range(2)]
-    sample = known.where(spread < F.when(F.col(label) == 1, share[1]).otherwise(share[0]))
+    return known.where(spread < F.when(F.col(label) == 1, share[1]).otherwise(share[0]))
+
+
+def train(sample: DataFrame, text: str = "text", label: str = "toxic") -> Broadcast:
+    """A machine fitted on a bounded sample of labelled texts, in one task. Null texts are left out."""
 
     @F.pandas_udf("array<int>")
     def columns(texts: pd.Series) -> pd.Series:
         return pd.Series([text_columns(t) for t in texts], dtype=object)
 
-    coded = stored(sample.select("doc_id", F.col(label).cast("int").alias("label"), columns(text).alias("columns")), "toxicity-sample")
+    coded = stored(sample.where(F.col(text).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"), columns(text).alias("columns")), "toxicity-sample")
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"doc_id": [], "label": [], "columns": []}), *batches]).sort_values("doc_id")
@@ -156,7 +160,7 @@ def train(labelled: DataFrame, rows_per_class: int = ROWS_PER_CLASS, text: str =
         else:
             numbers[column] = values
     machine = FactorizationMachine(bias, numbers[:, 0].copy(), numbers[:, 1:].copy())
-    return labelled.sparkSession.sparkContext.broadcast(machine)
+    return sample.sparkSession.sparkContext.broadcast(machine)
 
 
 def score(docs: DataFrame, machine: Broadcast, text: str = "text") -> DataFrame:
@@ -180,7 +184,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity of every document, by a machine that has not seen the labels of the held-out fold."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     labels = read(spark, source_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    machine = train(docs.join(labels, "doc_id"))
+    machine = train(docs.join(F.broadcast(sampled(labels)), "doc_id"))  # ROWS_PER_CLASS bounds what is broadcast
     return score(docs, machine).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

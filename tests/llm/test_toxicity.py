@@ -23,7 +23,7 @@ def test_scores_held_out_texts_right(make_docs, odd_texts, words):
     # The insults are made up for the test.
     texts = [words(60, i) + (" grumphead zoftling" if i % 4 == 0 else "") for i in range(400)]
     docs = make_docs(texts).withColumn("toxic", F.when(F.col("doc_id") % 4 == 0, 1).otherwise(0))
-    machine = toxicity.train(docs.where("doc_id < 300"))
+    machine = toxicity.train(toxicity.sampled(docs.where("doc_id < 300")))
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs.where("doc_id >= 300"), machine).collect()}
     assert all((s >= toxicity.THRESHOLD) == (i % 4 == 0) for i, s in scores.items())
     odd = toxicity.score(make_docs(odd_texts).withColumn("score", F.lit("clash")), machine).collect()
@@ -34,5 +34,5 @@ def test_scores_held_out_texts_right(make_docs, odd_texts, words):
 def test_one_class_or_no_rows_still_give_scores(make_docs):
     docs = make_docs(["a", "b"]).withColumn("toxic", F.lit(0))
     for labelled in (docs, docs.limit(0)):
-        scores = [r["score"] for r in toxicity.score(docs, toxicity.train(labelled)).collect()]
+        scores = [r["score"] for r in toxicity.score(docs, toxicity.train(toxicity.sampled(labelled))).collect()]
         assert all(0 <= s <= 0.5 for s in scores)
