@@ -31,7 +31,22 @@ def test_rows_without_or_with_the_same_doc_id_are_judged_by_themselves(spark, tm
 
 
 def test_all_but_the_last_stage_keep_the_columns(spark, tmp_path, make_docs):
-    docs = make_docs(["a b c"]).limit(0).withColumn("extra", F.lit(1))
+    docs = make_docs(["a b c"]).limit(0).withColumn("secrets", F.lit(1)).drop("n_chars")
     spark.createDataFrame([], "item_id int, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 0
+
+
+def test_rows_that_repeat_as_a_whole_stay_once(spark, make_docs, words):
+    docs = make_docs([words(100, 1), words(100, 2), None])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs).union(docs.where("doc_id = 1")), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+
+
+def test_very_long_and_odd_texts_pass_all_stages(spark, tmp_path, make_docs, odd_texts, words):
+    long = " ".join(words(20_000, k) for k in range(5))
+    spark.createDataFrame([(1, words(40, 500)), (None, None)], "item_id int, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
+    docs = make_docs([*odd_texts, long, words(100, 9)])
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert {8, 9} <= {r["doc_id"] for r in stage(spark, docs, str(tmp_path)).select("doc_id").collect()}
