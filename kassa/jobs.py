@@ -16,8 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.operators.purge import purge_service_sales
-from kassa.plans import audits, classification, feed, pipeline, rankings, revisions, storage, time_profile
-from kassa.sources.tables import read_chunk_lines, read_tables, shared_dir
+from kassa.plans import (
+    audits,
+    classification,
+    feed,
+    forecast,
+    pipeline,
+    rankings,
+    revisions,
+    sales_mart,
+    storage,
+    time_profile,
+)
+from kassa.sources.tables import read_chunk_lines, read_or_empty, read_tables, shared_dir
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -175,6 +186,20 @@ def month_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.month_revisions(_t(spark, source_dir), read_chunk_lines(spark, source_dir))
 
 
+def refresh_sales_mart(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    """Builds the daily mart from the history if dest holds none, brings it up to date with the sales files, returns it."""
+    t = _t(spark, source_dir)
+    dest = dest or shared_dir(spark, "sales_mart")
+    if read_or_empty(spark, f"{dest}/days", sales_mart.MART_SCHEMA).isEmpty():
+        sales_mart.build_mart(t.turnover, t.goods, dest)
+    sales_mart.refresh_mart(t.turnover, read_chunk_lines(spark, source_dir), t.goods, dest)
+    return sales_mart.read_mart(spark, dest)
+
+
+def forecast_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_units(_t(spark, source_dir))
+
+
 def like_for_like_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.like_for_like_stores(_t(spark, source_dir))
 

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,12 +65,23 @@ CHUNK_LINES_SCHEMA = T.StructType(
     ]
 )
 
+PRICES_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("product_ref", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("unit_cost", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "towns": TOWNS_SCHEMA,
     "goods": GOODS_SCHEMA,
     "branches": BRANCHES_SCHEMA,
     "turnover": SALES_SCHEMA,
     "turnover_chunks": CHUNK_LINES_SCHEMA,
+    "purchase_prices": PRICES_SCHEMA,
 }
 
 SALES_COLUMNS = [f.name for f in SALES_SCHEMA.fields]
@@ -109,6 +121,16 @@ def read_chunk_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "turnover_chunks")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at path, or one without rows if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for this run under the cluster's shared checkpoint folder.
 
