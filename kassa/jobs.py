@@ -19,8 +19,11 @@ from kassa.operators.purge import purge_service_sales
 from kassa.plans import (
     audits,
     classification,
+    demand,
     feed,
     forecast,
+    margins,
+    name_variants,
     pipeline,
     rankings,
     revisions,
@@ -28,7 +31,7 @@ from kassa.plans import (
     storage,
     time_profile,
 )
-from kassa.sources.tables import read_chunk_lines, read_or_empty, read_tables, shared_dir
+from kassa.sources.tables import read_chunk_lines, read_or_empty, read_table, read_tables, shared_dir
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -200,6 +203,26 @@ def forecast_units(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_units(_t(spark, source_dir))
 
 
+def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return margins.margin_by_category(_t(spark, source_dir), read_table(spark, source_dir, "purchase_prices"))
+
+
+def sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.sales_subtotals(_t(spark, source_dir))
+
+
+def rolling_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.rolling_top_products(_t(spark, source_dir))
+
+
+def sales_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.sales_gaps(_t(spark, source_dir))
+
+
+def similar_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return name_variants.similar_names(_t(spark, source_dir))
+
+
 def like_for_like_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.like_for_like_stores(_t(spark, source_dir))
 

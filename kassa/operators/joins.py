@@ -34,7 +34,10 @@ HOT_DIM_MAX_ROWS = 100_000
 def row_count_at_most(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when df has at most max_rows rows and max_bytes of values; one partial sum per task is all that moves."""
     width = sum(
-        (F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType == T.StringType() else F.lit(16) for f in df.schema.fields),
+        (
+            F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.ArrayType)) else F.lit(16)
+            for f in df.schema.fields
+        ),
         F.lit(0),
     )
     rows, size = df.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
