@@ -19,6 +19,7 @@ from kassa.operators.purge import purge_service_sales
 from kassa.plans import (
     audits,
     classification,
+    clustering,
     demand,
     feed,
     forecast,
@@ -31,7 +32,8 @@ from kassa.plans import (
     storage,
     time_profile,
 )
-from kassa.sources.tables import read_chunk_lines, read_or_empty, read_table, read_tables, shared_dir
+from kassa.sources.commits import read_or_empty
+from kassa.sources.tables import read_chunk_lines, read_table, read_tables, shared_dir
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -251,6 +253,13 @@ def cluster_sales(spark: SparkSession, source_dir: str, dest: str | None = None)
     return storage.cluster_sales(purge_service_sales(t.turnover, t.goods), table, dest)
 
 
+def cluster_by_all_keys(spark: SparkSession, source_dir: str, dest: str | None = None) -> DataFrame:
+    """Purged sales stored by branch, product and town, read back with their town and file."""
+    t = _t(spark, source_dir)
+    dest = dest or shared_dir(spark, "cluster_by_all_keys")
+    return clustering.cluster_by_keys(purge_service_sales(t.turnover, t.goods), t.branches, dest).drop("branch_kind")
+
+
 def number_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purged sales with a gap-free row_id in time order."""
     t = _t(spark, source_dir)

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from kassa.operators.joins import join_dimension
 from kassa.operators.purge import purge_service_sales
 from kassa.plans.feed import FEED_SALES_CTE, VERSION_KEYS, apply_versions, good_lines, reduce_versions
-from kassa.sources.tables import SALES_COLUMNS, SALES_SCHEMA, CHUNK_LINES_SCHEMA, read_or_empty, stored
+from kassa.sources.commits import read_or_empty
+from kassa.sources.tables import SALES_COLUMNS, SALES_SCHEMA, CHUNK_LINES_SCHEMA, stored
 
 KEYS = ["sale_date", "branch_ref", "product_ref"]
 MART_SCHEMA = T.StructType(

@@ -1,7 +1,8 @@
 """Loading, exporting and storing tables.
 
 ingest_tables checks the four primary keys before writing anything, then
-stores the purged tables; a bad key fails the job and replaces nothing.
+stores the purged tables; a bad key fails the job and replaces nothing, and the
+four tables are replaced together. append_file adds one further file to a stored table.
 split_csv rewrites sales as headerless CSV files of bounded row count and
 reads them back by position. cluster_sales stores sales bucketed and sorted
 by product so later joins and sums by product skip the shuffle.
@@ -12,14 +13,18 @@ window. Every write overwrites, so a rerun leaves the same tables.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kassa.operators.joins import join_dimension
+from kassa.operators.keys import key_violations
 from kassa.operators.purge import purge_service_products, purge_service_sales
 from kassa.operators.ranking import with_row_id
 from kassa.plans.audits import TABLE_KEYS, dimension_key_check
+from kassa.sources.commits import commit, new_folder, read_committed
 from kassa.sources.csv import read_csv, scan_csv_extract, write_csv
 from kassa.sources.tables import SALES_SCHEMA, SCHEMAS, Tables, read_tables
 
@@ -54,16 +59,57 @@ def ingest_tables(t: Tables, dest: str) -> DataFrame:
     Returns table_name, row_count of the stored tables. dest can then be the source_dir of any report.
     """
     check_keys(t)
-    clean = clean_tables(t)
-    for name in TABLE_KEYS:
-        getattr(clean, name).write.mode("overwrite").parquet(f"{dest}/{name}.parquet")
+    replace_tables(clean_tables(t), dest)
     return stored_manifest(t.towns.sparkSession, dest)
 
 
+def replace_tables(t: Tables, dest: str) -> None:
+    """Stores the four tables under dest; readers see all of the old tables until all new ones are written."""
+    folder = new_folder("load")
+    for name in TABLE_KEYS:
+        getattr(t, name).write.parquet(f"{dest}/{folder}/{name}.parquet")
+    commit(t.towns.sparkSession, dest, folder, TABLE_KEYS, replaces=True)
+
+
 class BadValueError(ValueError):
     """An extract holds a value that does not parse as its column's type."""
 
 
+class AppendResult(NamedTuple):
+    """What became of one file: why it was refused (None if it was loaded), its rows, and the table's rows after it."""
+
+    refused: str | None
+    file_rows: int
+    table_rows: int
+
+
+def append_file(spark: SparkSession, csv_path: str, name: str, dest: str) -> AppendResult:
+    """Adds a headerless CSV file, or folder of part files, to the stored table of that name under dest.
+
+    The file is loaded whole or not at all: it is refused if a value doesn't fit its column's type, or if a key
+    is NULL, repeated in the file or stored already. Rows that are stored already are neither read (but for
+    keys within the range of the new ones) nor written again. The table may be one that ingest_tables
+    or load_chunks has stored, or a new one. Nothing is purged.
+    """
+    schema, key = SCHEMAS[name], TABLE_KEYS[name]
+    table = read_committed(spark, dest, name, schema)
+    rows, bad = scan_csv_extract(spark, csv_path, schema, header=False, multi_line=True, missing=())
+    n_rows, least, greatest = rows.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+    refused = None
+    if any(bad.first()):
+        refused = "values that do not parse"
+    elif not key_violations(rows.select(key), [key]).isEmpty():
+        refused = f"{key} is NULL or repeated"
+    elif not join_dimension(table.select(key).where(F.col(key).between(least, greatest)), rows.select(key), key, "left_semi").isEmpty():
+        refused = f"{key} is stored already"
+    elif n_rows:
+        folder = new_folder("append")
+        rows.write.parquet(f"{dest}/{folder}/{name}.parquet")
+        commit(spark, dest, folder, [name], replaces=False)
+        table = read_committed(spark, dest, name, schema)
+    return AppendResult(refused, n_rows, table.count())
+
+
 # CSV file of each extract, and whether its quoted fields may hold line breaks.
 CSV_FILES = {
     "towns": ("t_cities.csv", True),
@@ -112,8 +158,7 @@ def load_chunks(spark: SparkSession, csv_dir: str, dest: str) -> DataFrame:
     }
     t = _checked(scanned)
     check_keys(t)
-    for name in TABLE_KEYS:
-        getattr(t, name).write.mode("overwrite").parquet(f"{dest}/{name}.parquet")
+    replace_tables(t, dest)
     return stacked(read_tables(spark, dest))
 
 
@@ -135,7 +180,7 @@ def stored_manifest(spark: SparkSession, dest: str) -> DataFrame:
 def split_csv(sales: DataFrame, dest: str, chunk_rows: int = 100_000) -> DataFrame:
     """Writes sales as headerless CSV files of at most chunk_rows lines and reads them back by position."""
     write_csv(sales, dest, header=False, max_rows_per_file=chunk_rows)
-    return read_csv(sales.sparkSession, dest, SALES_SCHEMA, header=False)
+    return read_csv(sales.sparkSession, dest, SALES_SCHEMA, header=False, multi_line=True)  # references may hold line breaks
 
 
 def export_ranked_csv(report: DataFrame, order: list, dest: str, schema: T.StructType) -> DataFrame:

@@ -13,10 +13,11 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kassa.sources.commits import committed_folders
+
 TOWNS_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -109,26 +110,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source_dir: str) -> Tables:
-    return Tables(
-        towns=read_table(spark, source_dir, "towns"),
-        goods=read_table(spark, source_dir, "goods"),
-        branches=read_table(spark, source_dir, "branches"),
-        turnover=read_table(spark, source_dir, "turnover"),
-    )
+    """The four extracts, from a folder of plain Parquet tables or from one that a load has committed."""
+    folders = committed_folders(spark, source_dir)
 
+    def rows(name: str) -> DataFrame:
+        if name in folders:
+            return spark.read.schema(SCHEMAS[name]).parquet(*folders[name])
+        return read_table(spark, source_dir, name)
 
-def read_chunk_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "turnover_chunks")
+    return Tables(*[rows(name) for name in Tables._fields])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The Parquet table at path, or one without rows if there is none yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def read_chunk_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "turnover_chunks")
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:

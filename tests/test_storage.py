@@ -16,7 +16,7 @@ from kassa import jobs
 from kassa.plans import rankings, storage
 from kassa.plans.storage import KeyViolationError
 from kassa.sources.csv import read_csv, scan_csv_extract, write_csv
-from kassa.sources.tables import GOODS_SCHEMA, SALES_SCHEMA
+from kassa.sources.tables import GOODS_SCHEMA, SALES_SCHEMA, read_tables
 
 from golden import golden_tables
 
@@ -51,11 +51,11 @@ def test_ingest_fails_on_repeated_key_and_replaces_nothing(spark):
     t = golden_tables(spark)
     dest = os.path.join(scratch(), "tables")
     storage.ingest_tables(t, dest)
-    before = {name: spark.read.parquet(f"{dest}/{name}.parquet").count() for name in ("towns", "goods", "branches", "turnover")}
+    before = {name: rows.count() for name, rows in read_tables(spark, dest)._asdict().items()}
     bad = t._replace(turnover=t.turnover.unionByName(t.turnover.limit(1)))
     with pytest.raises(KeyViolationError):
         storage.ingest_tables(bad, dest)
-    after = {name: spark.read.parquet(f"{dest}/{name}.parquet").count() for name in before}
+    after = {name: rows.count() for name, rows in read_tables(spark, dest)._asdict().items()}
     assert before == after == {"towns": 3, "goods": 7, "branches": 6, "turnover": 14}
 
 
@@ -137,7 +137,7 @@ def test_csv_extracts_load_like_parquet_and_fail_whole(spark):
         write_csv(getattr(t, name), f"{root}/csv/{file_name}", header=True)
     got = sorted(tuple(r) for r in ingest_csv_extracts(spark, f"{root}/csv", f"{root}/tables").collect())
     assert got == [("branches", 6), ("goods", 9), ("towns", 3), ("turnover", 14)]
-    stored = {r["product_ref"]: r["product_name"] for r in spark.read.parquet(f"{root}/tables/goods.parquet").collect()}
+    stored = {r["product_ref"]: r["product_name"] for r in read_tables(spark, f"{root}/tables").goods.collect()}
     assert stored["007"] == "Ручка\nсиняя" and stored["p11"] is None
 
     # Made-up corrupt sales file: one quantity that is not a number.
@@ -149,7 +149,7 @@ def test_csv_extracts_load_like_parquet_and_fail_whole(spark):
         write_csv(df, f"{bad}/csv/{file_name}", header=True)
     with pytest.raises(BadValueError):
         ingest_csv_extracts(spark, f"{bad}/csv", f"{root}/tables")
-    assert spark.read.parquet(f"{root}/tables/turnover.parquet").count() == 14
+    assert read_tables(spark, f"{root}/tables").turnover.count() == 14
 
 
 def test_exported_names_keep_line_breaks(spark):
@@ -188,7 +188,7 @@ def test_headerless_files_load_exactly_or_not_at_all(spark):
     write_csv(wrong, f"{root}/csv/turnover", header=False)
     with pytest.raises(storage.BadValueError):
         storage.load_chunks(spark, f"{root}/csv", f"{root}/tables")
-    assert spark.read.parquet(f"{root}/tables/turnover.parquet").exceptAll(t.turnover).isEmpty()
+    assert read_tables(spark, f"{root}/tables").turnover.exceptAll(t.turnover).isEmpty()
 
 
 def test_reports_run_on_stored_tables(spark):
@@ -205,3 +205,45 @@ def test_clustered_files_follow_the_buckets(spark):
     path = os.path.join(scratch(), "clustered")
     storage.cluster_sales(sales.withColumn("sold_at", F.lit(None).cast("timestamp_ntz")), "test_clustered_files", path, buckets=4)
     assert 4 <= len(glob.glob(os.path.join(path, "*.parquet"))) <= 4 * storage.BUCKET_FILES
+
+
+def test_split_csv_keeps_line_breaks_in_references(spark):
+    sales = spark.createDataFrame([(1, None, "two\nlines", "a\r\nb", 1.0, 2.0), (2, None, "b", None, 1.0, 2.0)], SALES_SCHEMA)
+    back = storage.split_csv(sales, os.path.join(scratch(), "split"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sales.collect()))
+
+
+def test_a_load_that_fails_halfway_leaves_the_old_tables(spark):
+    t = golden_tables(spark)
+    dest = os.path.join(scratch(), "tables")
+    storage.ingest_tables(t, dest)
+    fails = t.branches.withColumn("region", F.raise_error(F.lit("made up for the test")).cast("string"))
+    new = t._replace(towns=t.towns.limit(1), goods=t.goods.limit(1), branches=fails)
+    with pytest.raises(Exception, match="made up for the test"):
+        storage.replace_tables(new, dest)
+    assert [rows.count() for rows in read_tables(spark, dest)] == [3, 7, 6, 14]
+
+
+def test_files_are_appended_whole_or_not_at_all(spark):
+    t = golden_tables(spark)
+    root = scratch()
+    storage.ingest_tables(t, f"{root}/tables")
+    stored_files = set(read_tables(spark, f"{root}/tables").turnover.inputFiles())
+
+    def append(name: str, rows, table: str = "turnover") -> storage.AppendResult:
+        write_csv(rows, f"{root}/{name}", header=False, max_rows_per_file=2)
+        return storage.append_file(spark, f"{root}/{name}", table, f"{root}/tables")
+
+    new = t.turnover.where("id < 5").withColumn("id", F.col("id") + 100)
+    assert append("twice", new.union(new.limit(1))) == ("id is NULL or repeated", 6, 14)
+    assert append("no-key", new.withColumn("id", F.when(F.col("id") > 100, F.col("id")))) == ("id is NULL or repeated", 5, 14)
+    assert append("known", new.union(t.turnover.where("id = 3"))) == ("id is stored already", 6, 14)
+    assert append("text", new.withColumn("amount", F.lit("1.5d"))) == ("values that do not parse", 5, 14)
+    assert append("good", new) == (None, 5, 19)
+    assert append("again", new) == ("id is stored already", 5, 19)
+    assert append("empty", new.limit(0)) == (None, 0, 19)
+    assert append("town", spark.createDataFrame([(9, "c9", "two\nlines")], t.towns.schema), "towns") == (None, 1, 4)
+    assert stored_files < set(read_tables(spark, f"{root}/tables").turnover.inputFiles())
+
+    storage.ingest_tables(t, f"{root}/tables")  # a new load replaces appended rows too
+    assert [rows.count() for rows in read_tables(spark, f"{root}/tables")] == [3, 7, 6, 14]
