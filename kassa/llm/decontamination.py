@@ -12,14 +12,16 @@ stored once and serves any number of phrases.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.llm.tables import read, stored
@@ -28,7 +30,7 @@ WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many lies in a benchmark passage.
 WORDS_PER_HIT = 20
 
-# Text in one block of the index, and text of phrases in one broadcast (more phrases make more broadcasts).
+# Text in one block of the index, and text of phrases in one broadcast (more phrases are searched one broadcast after the other).
 BLOCK_CHARS = 8_000_000
 PHRASE_CHARS = 4_000_000
 # Candidate places that are looked at together.
@@ -58,7 +60,7 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 def build_index(docs: DataFrame, text: str = "text") -> DataFrame:
     """The positional index of whole texts: one row for each block of documents.
 
-    A row holds doc_ids, where each document begins, and for each term its places, counted through
+    A row holds a name for the block, doc_ids, where each document begins, and for each term its places, counted through
     the block with one place left free between documents. Null texts have no words.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -72,6 +74,7 @@ def build_index(docs: DataFrame, text: str = "text") -> DataFrame:
                 counts = np.bincount(terms, minlength=len(names))
                 yield pd.DataFrame(
                     {
+                        "block": uuid.uuid4().hex,
                         "doc_ids": [block["doc_id"].tolist()],
                         "first": [first.astype("<i4").tobytes()],
                         "terms": [b"\0".join(names.to_pylist())],
@@ -80,7 +83,7 @@ def build_index(docs: DataFrame, text: str = "text") -> DataFrame:
                     }
                 )
 
-    columns = f"doc_ids array<{id_type}>, first binary, terms binary, counts binary, places binary"
+    columns = f"block string, doc_ids array<{id_type}>, first binary, terms binary, counts binary, places binary"
     return docs.select("doc_id", F.col(text).alias("text")).mapInPandas(blocks, columns)
 
 
@@ -102,19 +105,20 @@ def _phrases(items: list[tuple[str | None, str | None]], window: int) -> dict:
     }
 
 
-def broadcast_phrases(spark: SparkSession, items: DataFrame, window: int = WINDOW_WORDS) -> list[Broadcast]:
-    """All windows of the items (item_id, text), in broadcasts of at most PHRASE_CHARS of text or one item each.
+def _phrase_blocks(items: DataFrame, window: int) -> Iterator[dict]:
+    """The windows of all items, in blocks of at most PHRASE_CHARS of text or one item each, of which only one is held at a time.
 
     An item with fewer words than a window is one window; one without words or text has none.
     """
-    out, block, chars = [], [], 0
+    block, chars = [], 0
     for item_id, text in items.select("item_id", "text").where("text is not null").toLocalIterator():
         if block and chars + len(text) > PHRASE_CHARS:
-            out.append(spark.sparkContext.broadcast(_phrases(block, window)))
+            yield _phrases(block, window)
             block, chars = [], 0
         block.append((item_id, text))
         chars += len(text)
-    return [*out, spark.sparkContext.broadcast(_phrases(block, window))] if block else out
+    if block:
+        yield _phrases(block, window)
 
 
 def _search(names: pa.Array, counts: np.ndarray, places: np.ndarray, phrases: dict, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -155,13 +159,8 @@ def _search(names: pa.Array, counts: np.ndarray, places: np.ndarray, phrases: di
         yield row[which], low, high + 1
 
 
-def find_phrases(index: DataFrame, phrases: list[Broadcast], slop: int = 0) -> DataFrame:
-    """Every document of the index with its n_words, spans and items.
-
-    spans are the merged runs of words (begin, end) that lie in any match, counted within the
-    document; items are the ids of the items with a match, sorted as text. An item without an id
-    gives spans only. Documents without a match have empty lists.
-    """
+def _find(index: DataFrame, phrase_block: Broadcast | None, slop: int) -> DataFrame:
+    """Every document of the index with what one block of phrases, or none, matches in it. block and place tell documents apart."""
     id_type = index.schema["doc_ids"].dataType.elementType.simpleString()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +171,7 @@ def find_phrases(index: DataFrame, phrases: list[Broadcast], slop: int = 0) -> D
             items: list[set] = [set() for _ in range(n)]
             edges = np.zeros(first[-1] + n + 1, np.int64)
             names = pa.array(block.terms.split(b"\0") if len(counts) else [], pa.binary())
-            for phrase in phrases if len(counts) else []:
+            for phrase in [phrase_block] if phrase_block and len(counts) else []:
                 owners = phrase.value["owners"]
                 for window, low, high in _search(names, counts, places, phrase.value, slop):
                     doc = np.searchsorted(begins, low, side="right") - 1
@@ -188,6 +187,8 @@ def find_phrases(index: DataFrame, phrases: list[Broadcast], slop: int = 0) -> D
             cuts = np.searchsorted(low, np.append(begins, len(edges)))
             yield pd.DataFrame(
                 {
+                    "block": block.block,
+                    "place": range(n),
                     "doc_id": pd.Series(list(block.doc_ids), dtype=object),
                     "n_words": np.diff(first),
                     "spans": [
@@ -198,15 +199,57 @@ def find_phrases(index: DataFrame, phrases: list[Broadcast], slop: int = 0) -> D
                 }
             )
 
-    return index.mapInPandas(
-        search, f"doc_id {id_type}, n_words long, spans array<struct<begin:int,end:int>>, items array<string>"
-    )
+    columns = f"block string, place int, doc_id {id_type}, n_words long, spans array<struct<begin:int,end:int>>, items array<string>"
+    return index.mapInPandas(search, columns)
+
+
+def _merged(spans: Column) -> Column:
+    """Spans in order, with those that touch or overlap made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["begin"].alias("begin"), F.greatest(last["end"], span["end"]).alias("end"))
+        touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= span["begin"])
+        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<begin:int,end:int>>"), add)
+
+
+def find_phrases(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+    """Every document of a stored index with its n_words, spans and items: what the windows of the items (item_id, text) match.
+
+    spans are the merged runs of words (begin, end) that lie in any match, counted within the
+    document; items are the ids of the items with a match, sorted as text. An item without an id
+    gives spans only. Documents without a match have empty lists.
+
+    Items of any total size are searched one bounded block after the other; the usual benchmark is one block.
+    """
+    spark, parts = index.sparkSession, []
+    blocks = _phrase_blocks(items, window)
+    phrases = next(blocks, None)
+    while phrases:
+        following = next(blocks, None)
+        sent = spark.sparkContext.broadcast(phrases)
+        if not parts and not following:
+            return _find(index, sent, slop).drop("block", "place")
+        parts.append(stored(_find(index, sent, slop).where(F.size("spans") > 0), "phrase-matches"))
+        sent.destroy()
+        phrases = following
+    found = _find(index, None, slop)
+    if parts:
+        found = reduce(DataFrame.union, parts, found).groupBy("block", "place").agg(
+            F.first("doc_id").alias("doc_id"),
+            F.first("n_words").alias("n_words"),
+            _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        )
+    return found.drop("block", "place")
 
 
 def judge(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """find_phrases for all windows of the items, with n_hit words in them and the verdict contaminated."""
     index = stored(build_index(docs, text), "positional-index")
-    found = find_phrases(index, broadcast_phrases(docs.sparkSession, items, window))
+    found = find_phrases(index, items, window)
     hits = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.withColumn("n_hit", hits).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (WORDS_PER_HIT * F.col("n_hit") >= F.col("n_words"))

@@ -37,7 +37,7 @@ MAX_DISTANCE2 = 20.515
 FEATURES = ("f_length", "f_word", "f_symbols", "f_lines", "f_repeats")
 LEAST_VARIANCE = (0.25, 0.04, 0.01, 0.01, 0.01)
 # Mean squared distance of a normal vector's nearest CORE_SHARE, against that of all: scales the core's covariance up.
-CORE_FACTOR = 1.6
+CORE_FACTOR = 1.41
 
 
 def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
@@ -110,7 +110,7 @@ def _spread(rows: DataFrame, factor: float) -> DataFrame:
     out = rows.groupBy("__group").agg(*[v.alias(k) for k, v in sums.items()])
     for j in d:
         below = sum((F.col(f"l_{j}_{k}") ** 2 for k in range(j)), F.lit(0.0))
-        own = F.col(f"c_{j}_{j}") + F.lit(LEAST_VARIANCE[j]) - below
+        own = F.greatest(F.col(f"c_{j}_{j}"), F.lit(LEAST_VARIANCE[j])) - below
         out = out.withColumn(f"l_{j}_{j}", F.sqrt(F.greatest(own, F.lit(LEAST_VARIANCE[j] / 10))))
         for i in range(j + 1, len(FEATURES)):
             dot = sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
@@ -156,7 +156,7 @@ def robust_distances(stats: DataFrame, groups: list[str], steps: int = STEPS, mi
         "__group",
         *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in d],
         *[
-            F.sqrt(((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2 + LEAST_VARIANCE[i]).alias(f"l_{i}_{i}")
+            F.sqrt(F.greatest(((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2, F.lit(LEAST_VARIANCE[i]))).alias(f"l_{i}_{i}")
             for i in d
         ],
         *[F.lit(0.0).alias(f"l_{i}_{j}") for i in d for j in range(i)],

@@ -2,7 +2,10 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+
 from kassa.llm import quality_rules
+from kassa.llm.tables import stored
 
 
 def by_hand(text):
@@ -32,6 +35,28 @@ def test_outliers_of_a_group_go_and_ordinary_texts_stay(make_docs, words):
     assert not any(rows[i]["kept"] or rows[i]["base_failed"] for i in range(150, 155))
 
 
+def test_distances_match_a_plain_computation(make_docs, words):
+    docs = make_docs([words(60 + 2 * i, i) + " #" * (i % 7) + "\nsame line" * (i % 4) for i in range(130)])
+    stats = stored(quality_rules.text_statistics(docs, ["doc_id", "lang", "source"]), "statistics")
+    rows = quality_rules.robust_distances(stats, ["lang", "source"]).orderBy("doc_id").collect()
+    x = np.array(
+        [
+            [np.log(r["n_words"]), np.log(r["word_chars"] / r["n_words"]), np.sqrt(r["n_symbols"] / r["n_words"]),
+             r["n_dup_lines"] / r["n_lines"], r["n_repeat_words"] / r["n_words"]]
+            for r in rows
+        ]
+    )
+    least = np.array(quality_rules.LEAST_VARIANCE)
+    low, centre, high = np.percentile(x, [25, 50, 75], axis=0, method="inverted_cdf")
+    spread = np.diag(np.maximum(((high - low) / 1.349) ** 2, least))
+    for step in range(quality_rules.STEPS + 1):
+        distance2 = np.einsum("ni,ij,nj->n", x - centre, np.linalg.inv(spread), x - centre)
+        core = x[distance2 <= np.percentile(distance2, 75, method="inverted_cdf")]
+        centre, spread = core.mean(axis=0), np.cov(core.T, bias=True) * quality_rules.CORE_FACTOR
+        np.fill_diagonal(spread, np.maximum(np.diag(spread), least))
+    assert np.allclose([r["distance2"] for r in rows], distance2)
+
+
 def test_small_groups_are_judged_by_the_next_wider_one(spark, make_docs, words):
     """By their language if that has enough texts, else by all texts."""
     strange = " ".join(w + "$$$###" for w in words(120, 900).split())
