@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +124,7 @@ class Codec:
         merges["self_lower"] = merges["merged"].isin(lower["first"][lower["first"] == lower["second"]])
         self.db = duckdb.connect()
         self.db.execute("SET threads = 1")
+        self.db.execute("SET temp_directory = ''")  # nothing is written beside the task
         self._load("merges", merges)
         self._load("lower_merges", lower)
         self._load("vocabulary", pd.DataFrame({"tok": list(self.ranks.values()), "piece": [t.hex() for t in self.ranks]}))
@@ -223,11 +225,14 @@ def load_ranks(spark: SparkSession, folder: str | None = None, name: str = RANK_
 def encode(docs: DataFrame, ranks: Broadcast, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """docs with the token ids of each whole text; a null text has none. An ids column that exists is replaced."""
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")  # a Series of arrays would become lists of Python numbers on its way out
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks)
         for texts in batches:
-            yield pd.Series([x.astype(np.int32) for x in codec.encode(texts.tolist())], dtype=object)
+            found = codec.encode(texts.to_pylist())
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            numbers = np.concatenate([np.zeros(0, "<u4"), *found]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
