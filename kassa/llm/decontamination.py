@@ -31,10 +31,10 @@ WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 
 # Text in one block of the index, and text of phrases in one broadcast (more phrases are searched one broadcast after the other).
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 PHRASE_CHARS = 4_000_000
 # Candidate places that are looked at together.
-PLACES_AT_ONCE = 2_000_000
+PLACES_AT_ONCE = 250_000
 
 # Words are runs of ASCII letters and digits and all characters beyond ASCII; A-Z count as a-z.
 _WORD_BYTES = np.zeros(256, np.uint8)
