@@ -37,6 +37,10 @@ IMPLIED_ENDS = {
     **{x: (frozenset({"thead", "tbody", "tfoot", "tr", "caption"}), frozenset({"table"})) for x in ("thead", "tbody", "tfoot")},
     "body": (frozenset({"head"}), frozenset()),
 }
+# What can stand in a head. Anything else, and any text, ends a head that is still open.
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
+# Text directly in these is not part of a cell; browsers show it before the table.
+BETWEEN_CELLS = frozenset("table thead tbody tfoot tr".split())
 _CLOSES_P = (BLOCKS | MARGINS) - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "option", "html", "body"}
 _P_FENCES = frozenset({"td", "th", "caption", "table", "button", "object"})
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
@@ -68,6 +72,8 @@ class _TreeBuilder(HTMLParser):
             del self.open[last:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self.open.pop()
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         if tag in _CLOSES_P:
@@ -91,6 +97,13 @@ class _TreeBuilder(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if data.strip() and self.open[-1].tag == "head":
+            self.open.pop()
+        if data.strip() and self.open[-1].tag in BETWEEN_CELLS:
+            table = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == "table"), None)
+            if table is not None:
+                self.open[table - 1].children.insert(-1, data)
+                return
         self.open[-1].children.append(data)
 
 

@@ -20,6 +20,15 @@ def test_white_space_is_kept_in_pre_only():
     assert page_text("a   b<pre>  x\n    y</pre>") == "a b\n\n  x\n    y"
 
 
+def test_a_head_ends_at_the_first_content():
+    assert page_text("<head><title>x</title><p>text") == "text"
+    assert page_text("<head><title>x</title><meta name=a>\n loose <b>text</b>") == "loose text"
+
+
+def test_loose_text_in_a_table_stands_before_it():
+    assert page_text("<p>a</p><table>one<tr>two <td>cell</td></tr></table>b") == "a\n\nonetwo\n\ncell\n\nb"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no tags", "<p", "</p></table>x", "<b>" * 20_000 + "deep", "<table></table>", "a" * 200_000, "<td>loose"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
