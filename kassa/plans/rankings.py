@@ -43,6 +43,12 @@ def _top_branches(t: Tables, branches: DataFrame, k: int) -> DataFrame:
     return top_k(units_by(named, "branch_name", measure="units"), "units", ["branch_name"], k)
 
 
+def top_product_names(per_product: DataFrame, goods: DataFrame, k: int = 10) -> DataFrame:
+    """The k product names with the most units, from the units of each product."""
+    named = join_dimension(per_product, goods.select("product_ref", "product_name"), "product_ref")
+    return top_k(units_by(named, "product_name", measure="units"), "units", ["product_name"], k)
+
+
 def _top_products(t: Tables, branches: DataFrame, k: int) -> DataFrame:
     keys = branches.select("branch_ref")
     if row_count_at_most(keys, BROADCAST_MAX_ROWS):
@@ -53,8 +59,7 @@ def _top_products(t: Tables, branches: DataFrame, k: int) -> DataFrame:
         pairs = _by(t, "branch_ref", "product_ref")
         kept = pairs.join(keys, "branch_ref", "left_semi")
         per_product = units_by(kept, "product_ref", measure="units")
-    named = join_dimension(per_product, t.goods.select("product_ref", "product_name"), "product_ref")
-    return top_k(units_by(named, "product_name", measure="units"), "units", ["product_name"], k)
+    return top_product_names(per_product, t.goods, k)
 
 
 def top_stores(t: Tables, k: int = 10) -> DataFrame:
