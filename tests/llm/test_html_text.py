@@ -1,3 +1,5 @@
+import time
+
 from kassa.llm.html_text import extract_text, page_text
 
 
@@ -29,6 +31,28 @@ def test_loose_text_in_a_table_stands_before_it():
     assert page_text("<p>a</p><table>one<tr>two <td>cell</td></tr></table>b") == "a\n\nonetwo\n\ncell\n\nb"
 
 
+def test_cells_that_cover_columns_or_rows_keep_the_others_aligned():
+    page = "<table><tr><td colspan=2>both<td>c<tr><td>long one<td>b<td>d<tr><td colspan=1000>all</table>"
+    assert page_text(page) == "both         c\nlong one  b  d\nall"
+    page = "<table><tr><td rowspan=2>side<td>a<tr><td>b<tr><td>x<td>y</table>"
+    assert page_text(page) == "side  a\n      b\nx     y"
+    wide = "<table><tr><td colspan=2>wider than both<td>c<tr><td>a<td>b<td>d</table>"
+    assert page_text(wide) == "wider than both  c\na  b             d"
+
+
+def test_end_tags_in_a_cell_end_nothing_outside():
+    assert page_text("<div>a<table><tr><td>x</div>y</td><td>z</td></tr></table>b</div>c") == "a\n\nxy  z\n\nb\nc"
+
+
+def test_time_does_not_grow_with_the_square_of_the_depth():
+    start = time.process_time()
+    assert page_text("<p><table><td>" + "<div>" * 100_000 + "deep") == "deep"
+    assert page_text("<ul><li>" * 50_000 + "deep").endswith("deep")
+    assert page_text("<table><tr><td>" * 5_000 + "deep") == "deep"
+    assert page_text(f"<ol start={'9' * 5000}><li colspan={'9' * 5000}>a") == "1. a"
+    assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no tags", "<p", "</p></table>x", "<b>" * 20_000 + "deep", "<table></table>", "a" * 200_000, "<td>loose"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
