@@ -38,6 +38,8 @@ SHRINK = 2e-3
 # A term takes part if the classes differ in it beyond chance: its chi-square statistic is at least this.
 # Of a million terms that mean nothing, fewer than ten reach it.
 MIN_CHI2 = 20.0
+# Terms in this share of the texts or more take part anyway, as they may tell something in pairs only.
+FREQUENT = 0.1
 # Letters of a word's beginning, which stands for its other forms.
 STEM = 5
 
@@ -70,13 +72,13 @@ class FactorizationMachine:
 
 
 def _telling(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Which columns occur more often in one class than chance explains."""
+    """Which columns occur more often in one class than chance explains, or in very many texts."""
     one, other = (np.bincount(np.concatenate([np.zeros(0, np.int32), *x]), minlength=COLUMNS).astype(float) for x in (
         [t for t, y in zip(texts, labels) if y == 1], [t for t, y in zip(texts, labels) if y != 1]))
     n, n_one = len(labels), float((labels == 1).sum())
     seen = one + other
     spread = np.maximum(seen * (n - seen) * n_one * (n - n_one), 1)
-    return n * (one * (n - n_one - other) - other * (n_one - one)) ** 2 / spread >= MIN_CHI2
+    return (n * (one * (n - n_one - other) - other * (n_one - one)) ** 2 / spread >= MIN_CHI2) | (seen >= max(FREQUENT * n, 1))
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:

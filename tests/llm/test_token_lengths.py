@@ -1,3 +1,5 @@
+from collections import Counter
+
 from kassa.llm import byte_bpe, token_lengths
 
 
@@ -21,3 +23,11 @@ def test_histogram_counts_odd_texts(spark, make_docs, odd_texts):
     assert sum(r["n_docs"] for r in rows) == len(odd_texts)
     assert {r["n_tokens"]: r["n_docs"] for r in rows}[0] == 2
     assert token_lengths.length_curve(token_lengths.length_histogram(make_docs(["x"]).limit(0), ranks)).count() == 0
+
+
+def test_lengths_are_those_of_the_encoder(spark, make_docs, odd_texts, words):
+    ranks = byte_bpe.load_ranks(spark)
+    docs = make_docs(odd_texts + [words(n, n) for n in range(1, 40)] + ["  a\n\n b's 12345 <|endoftext|>"])
+    encoded = [len(r["token_ids"]) for r in byte_bpe.encode(docs, ranks).collect()]
+    found = {r["n_tokens"]: r["n_docs"] for r in token_lengths.length_histogram(docs, ranks).collect()}
+    assert found == Counter(encoded)
