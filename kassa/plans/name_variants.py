@@ -3,6 +3,9 @@
 Two texts are one edit apart only if they become equal when a character is deleted from the longer one, or from
 both at the same place. So each name is stored under its own hash and under those of all its
 deletions, names that share a hash meet, and the exact edit distance decides. No other names are compared.
+
+A name has as many hashes as characters, far more than the size of the stored names lets expect. So all joins
+here are sorted ones: none of their sides is ever gathered in one place to be broadcast.
 """
 
 from __future__ import annotations
@@ -25,24 +28,28 @@ def similar_pairs(names: DataFrame) -> DataFrame:
     inserted, deleted or replaced.
     """
     forms = stored(names.select("table_name", "name", folded("name").alias("form")), "folded-names")
-    equal = forms.alias("a").join(forms.alias("b"), ["table_name", "form"]).where("a.name < b.name")
+    equal = forms.alias("a").join(forms.alias("b").hint("merge"), ["table_name", "form"]).where("a.name < b.name")
     equal = equal.select("table_name", F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), F.lit(False).alias("typo"))
 
-    # From here on equal forms are one; place 0 is the whole form, k the form without its k-th character.
+    # From here on equal forms are one and go by a number; place 0 is the whole form, k the form without its k-th character.
+    distinct = forms.select("table_name", "form").distinct().withColumn("n", F.monotonically_increasing_id())
+    distinct = stored(distinct.withColumn("digits", F.regexp_replace("form", "[^0-9]", "")), "distinct-forms")
     places = F.sequence(F.lit(0), F.length("form"))
     shortened = F.transform(places, lambda k: F.struct(
-        k.alias("place"), F.xxhash64(F.when(k == 0, F.col("form")).otherwise(F.concat(F.substring("form", F.lit(1), k - 1), F.substring("form", k + 1, F.length("form"))))).alias("h")
+        k.alias("place"), F.xxhash64("digits", F.when(k == 0, F.col("form")).otherwise(F.concat(F.substring("form", F.lit(1), k - 1), F.substring("form", k + 1, F.length("form"))))).alias("h")
     ))
-    distinct = forms.select("table_name", "form").distinct()
-    keys = distinct.select("table_name", "form", F.explode(shortened).alias("key")).select("table_name", "form", "key.*")
+    keys = distinct.select("table_name", "n", F.explode(shortened).alias("key")).select("table_name", "n", "key.*")
     whole, cut = keys.where("place = 0"), keys.where("place > 0")
-    columns = ["table_name", F.col("a.form").alias("form_a"), F.col("b.form").alias("form_b")]
-    longer = whole.alias("a").join(cut.alias("b"), ["table_name", "h"]).select(*columns)
-    replaced = cut.alias("a").join(cut.alias("b"), ["table_name", "h", "place"]).where("a.form < b.form").select(*columns)
-    digits = [F.regexp_replace(c, "[^0-9]", "") for c in ("form_a", "form_b")]
-    near = longer.union(replaced).distinct().where((digits[0] == digits[1]) & (F.levenshtein("form_a", "form_b") == 1))
+    columns = ["table_name", F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")]
+    longer = whole.alias("a").join(cut.alias("b").hint("merge"), ["table_name", "h"]).select(*columns)
+    replaced = cut.alias("a").join(cut.alias("b").hint("merge"), ["table_name", "h", "place"]).where("a.n < b.n").select(*columns)
+    near = longer.union(replaced).distinct()
+    for x in "ab":
+        texts = distinct.select("table_name", F.col("n").alias(f"n_{x}"), F.col("form").alias(f"form_{x}"), F.col("digits").alias(f"digits_{x}"))
+        near = near.join(texts.hint("merge"), ["table_name", f"n_{x}"])
+    near = near.where((F.col("digits_a") == F.col("digits_b")) & (F.levenshtein("form_a", "form_b") == 1)).select("table_name", "form_a", "form_b")
     sides = [forms.select("table_name", F.col("name").alias(f"name_{x}"), F.col("form").alias(f"form_{x}")) for x in "ab"]
-    typos = near.join(sides[0], ["table_name", "form_a"]).join(sides[1], ["table_name", "form_b"])
+    typos = near.join(sides[0].hint("merge"), ["table_name", "form_a"]).join(sides[1].hint("merge"), ["table_name", "form_b"])
     typos = typos.select("table_name", F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"), F.lit(True).alias("typo"))
     return equal.union(typos)
 
