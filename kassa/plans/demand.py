@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from kassa.sources.tables import Tables, stored
 
 PIVOT_COLUMNS = ["city_name", "kind", "month", "weekday"]
 BESTSELLER_DAYS = 28
+# Daily sums in one task, about; each counts on BESTSELLER_DAYS dates.
+SUMS_PER_TASK = 100_000
 
 
 def sales_subtotals(t: Tables) -> DataFrame:
@@ -44,6 +48,9 @@ def rolling_top_products(t: Tables, days: int = BESTSELLER_DAYS, k: int = 10) ->
     named = join_dimension(per_product, t.goods.select("product_ref", "product_name"), "product_ref")
     daily = stored(named.groupBy("product_name", "sold_on").agg(F.sum("units").alias("units")), "daily-units")
     last = F.lit(daily.agg(F.max("sold_on")).first()[0]).cast("date")
+    # All dates of a name stay in one task, so that only each task's best names of a date are sent on.
+    tasks = max(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(daily.count() / SUMS_PER_TASK))
+    daily = daily.repartition(tasks, "product_name")
     counted_on = F.explode(F.sequence("sold_on", F.least(F.date_add("sold_on", days - 1), last)))
     totals = daily.select("product_name", counted_on.alias("day"), "units").groupBy("day", "product_name").agg(F.round(F.sum("units"), 3).alias("units"))
     return top_k_per_group(totals, ["day"], "units", ["product_name"], k).select("day", "product_name", "units", "rank")
