@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.expressions import branch_kind, iso_weekday
 from kassa.operators.aggregations import positive_sales, purged_units_by
-from kassa.operators.joins import join_dimension
+from kassa.operators.joins import hot_keys, join_dimension
 from kassa.operators.purge import purge_service_sales
 from kassa.operators.ranking import top_k_per_group
 from kassa.plans.rankings import stores
@@ -62,9 +62,13 @@ def sales_gaps(t: Tables) -> DataFrame:
     missed_units is what the pair sells on average in as many days. The history ends with the latest sale of all.
     """
     known = F.col("sold_at").isNotNull() & F.col("branch_ref").isNotNull() & F.col("product_ref").isNotNull()
-    keys = {"branch_ref": F.col("branch_ref"), "product_ref": F.col("product_ref"), "day": F.to_date("sold_at")}
-    daily = stored(purged_units_by(t.turnover.where(known), t.goods, keys), "daily-units")
-    end = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+    keys = ["branch_ref", "product_ref", "day"]
+    sales = purge_service_sales(positive_sales(t.turnover.where(known)), t.goods).select("branch_ref", "product_ref", F.to_date("sold_at").alias("day"), F.col("quantity").alias("units"))
+    end = F.lit(sales.agg(F.max("day")).first()[0]).cast("date")
+    # Sales are dealt by pair once, for the sums and for the gaps. Those of hot products are summed before that.
+    hot = F.col("product_ref").isin(hot_keys(sales, "product_ref"))
+    dealt = sales.where(~hot).unionByName(sales.where(hot).groupBy(*keys).agg(F.sum("units").alias("units"))).repartition("branch_ref", "product_ref")
+    daily = dealt.groupBy(*keys).agg(F.sum("units").alias("units"))
     pair = Window.partitionBy("branch_ref", "product_ref")  # a row for each date at most
     rows = daily.select(
         "*",

@@ -18,3 +18,9 @@ def exchanges(df):
 
 def test_sums_of_a_name_are_not_moved_for_every_date(spark):
     assert exchanges(demand.rolling_top_products(golden_tables(spark, SALES))) == ["day", "product_name"]
+
+
+def test_gaps_follow_from_the_sums_where_they_are(spark):
+    gaps = demand.sales_gaps(golden_tables(spark, SALES))
+    assert exchanges(gaps) == ["branch_ref, product_ref"]
+    assert "daily-units" not in gaps._jdf.queryExecution().executedPlan().toString()
