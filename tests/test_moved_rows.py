@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from kassa.operators.joins import join_ids
 from kassa.plans import demand
 
 from golden import golden_tables, ts
@@ -16,6 +19,16 @@ def exchanges(df):
     return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_ids_too_many_to_broadcast_join_as_bits(spark, how):
+    ids = [-4097, -64, -1, 0, 63, 64, 4095, 4096, 2**40, 2**62 + 1]
+    rows = spark.createDataFrame([(i + d, str(i)) for i in ids for d in (-1, 0, 0, 1)] + [(None, "none")], "id long, name string")
+    known = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = join_ids(rows, known, how, max_rows=0)
+    assert sorted(got.collect(), key=str) == sorted(rows.join(known, "id", how).collect(), key=str)
+    assert exchanges(got) == []
+
+
 def test_sums_of_a_name_are_not_moved_for_every_date(spark):
     assert exchanges(demand.rolling_top_products(golden_tables(spark, SALES))) == ["day", "product_name"]
 
