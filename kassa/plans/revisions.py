@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.operators.aggregations import purged_units_by
-from kassa.operators.joins import join_dimension
+from kassa.operators.joins import join_dimension, join_ids
 from kassa.operators.purge import purge_service_sales
 from kassa.plans.feed import FEED_SALES_CTE, PARSED_CTE, VERSION_KEYS, good_lines, latest_versions
 from kassa.plans.rankings import SALES_CTE, stores
@@ -32,7 +32,7 @@ def sales_change_feed(t: Tables, lines: DataFrame) -> DataFrame:
     Applying the rows to the purged history gives the merged sales.
     """
     winners = stored(latest_versions(good_lines(lines)), "feed-winners")
-    touched = join_dimension(t.turnover.select(*SALES_COLUMNS), winners.select("id"), "id", how="left_semi")
+    touched = join_ids(t.turnover.select(*SALES_COLUMNS), winners.select("id"), "left_semi")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return purge_service_sales(rows, t.goods).select("id", F.struct(*VALUES).alias(name))
@@ -60,7 +60,7 @@ def month_revisions(t: Tables, lines: DataFrame) -> DataFrame:
 
     # A history row holds until the first good line with its id arrives.
     first = known.groupBy("id").agg(F.min("as_of").alias("until"))
-    replaced = join_dimension(t.turnover.select(*SALES_COLUMNS), first, "id")
+    replaced = join_dimension(join_ids(t.turnover.select(*SALES_COLUMNS), first.select("id"), "left_semi"), first, "id")
 
     def sums(rows: DataFrame, as_of: str | None, sign: int) -> DataFrame:
         sold = purge_service_sales(rows.where("quantity > 0 AND sold_at IS NOT NULL"), t.goods)
