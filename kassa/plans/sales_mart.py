@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.operators.joins import join_dimension
+from kassa.operators.joins import join_dimension, join_ids
 from kassa.operators.purge import purge_service_sales
 from kassa.plans.feed import FEED_SALES_CTE, VERSION_KEYS, apply_versions, good_lines, reduce_versions
 from kassa.sources.commits import read_or_empty
@@ -38,13 +38,15 @@ VERSION_SCHEMA = T.StructType(
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
-    """The rows of the mart for sales that are already purged."""
+    """The rows of the mart for sales that are already purged. Each day is one task's, so that it can be written at once."""
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number, so that many small days are not left to one task
     sold = F.col("quantity") > 0
 
     def total(value: Column, when: Column) -> Column:
         return F.coalesce(F.sum(F.when(when, value)), F.lit(0.0))
 
-    return sales.groupBy(F.to_date("sold_at").alias("sale_date"), "branch_ref", "product_ref").agg(
+    days = sales.select(F.to_date("sold_at").alias("sale_date"), "branch_ref", "product_ref", "quantity", "amount").repartition(tasks, "sale_date")
+    return days.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_lines"),
         total(F.col("quantity"), sold).alias("units_sold"),
         total(-F.col("quantity"), F.col("quantity") < 0).alias("units_returned"),
@@ -59,9 +61,8 @@ def read_mart(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def _write_days(rows: DataFrame, dest: str) -> None:
-    """Replaces the days that rows has, and no others. Each day is one task's, and its sums are few next to its sales."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number, so that many small days are not left to one task
-    days = rows.repartition(tasks, "sale_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replaces the days that rows has, and no others."""
+    days = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     days.partitionBy("sale_date").parquet(f"{dest}/days")
 
 
@@ -92,7 +93,7 @@ def refresh_mart(history: DataFrame, lines: DataFrame, goods: DataFrame, dest: s
 
     ids = changed.select("id")
     before = reduce_versions(known).select("id", "sold_at")
-    first = join_dimension(history.select("id", "sold_at"), ids, "id", "left_semi")
+    first = join_ids(history.select("id", "sold_at"), ids, "left_semi")
     moved_from = join_dimension(before, ids, "id", "left_semi").unionByName(first.join(before, "id", "left_anti"))
     dates = moved_from.select("sold_at").union(changed.select("sold_at")).select(F.to_date("sold_at").alias("day"))
     days = [r["day"] for r in dates.distinct().collect()]  # a row for each day of the calendar at most
@@ -101,7 +102,7 @@ def refresh_mart(history: DataFrame, lines: DataFrame, goods: DataFrame, dest: s
 
     touched = _on_days(days, F.to_date("sold_at"))
     sales = apply_versions(history.where(touched), versions, goods).where(touched)
-    empty = spark.createDataFrame([(d, None, None, 0, 0.0, 0.0, 0.0) for d in days], MART_SCHEMA)
+    empty = spark.createDataFrame([(d, None, None, 0, 0.0, 0.0, 0.0) for d in days], MART_SCHEMA).coalesce(1)
     _write_days(daily_sales(sales).unionByName(empty), dest)
     new = versions.join(ids, "id", "left_semi")
     new.write.mode("append").parquet(f"{dest}/known")

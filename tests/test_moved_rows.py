@@ -7,7 +7,8 @@ import re
 import pytest
 
 from kassa.operators.joins import join_ids
-from kassa.plans import demand
+from kassa.plans import demand, sales_mart
+from kassa.sources.tables import SALES_SCHEMA
 
 from golden import golden_tables, ts
 
@@ -37,3 +38,7 @@ def test_gaps_follow_from_the_sums_where_they_are(spark):
     gaps = demand.sales_gaps(golden_tables(spark, SALES))
     assert exchanges(gaps) == ["branch_ref, product_ref"]
     assert "daily-units" not in gaps._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_of_the_mart_are_summed_where_they_are_written(spark):
+    assert exchanges(sales_mart.daily_sales(spark.createDataFrame(SALES, SALES_SCHEMA))) == ["sale_date"]
