@@ -9,6 +9,7 @@ import pytest
 from kassa.operators.joins import join_ids
 from kassa.plans import demand, sales_mart
 from kassa.sources.tables import SALES_SCHEMA
+from kassa.streaming.running_reports import blocks_of
 
 from golden import golden_tables, ts
 
@@ -42,3 +43,8 @@ def test_gaps_follow_from_the_sums_where_they_are(spark):
 
 def test_days_of_the_mart_are_summed_where_they_are_written(spark):
     assert exchanges(sales_mart.daily_sales(spark.createDataFrame(SALES, SALES_SCHEMA))) == ["sale_date"]
+
+
+def test_lines_of_a_block_are_grouped_where_they_are_written(spark):
+    lines = blocks_of(spark.createDataFrame(SALES, SALES_SCHEMA), 5)
+    assert exchanges(lines.groupBy("block", "id").max("quantity")) == ["block"]
