@@ -53,9 +53,13 @@ def write_csv(
     header: bool = True,
     max_rows_per_file: int | None = None,
     mode: str = "overwrite",
+    compression: str = "none",
 ) -> None:
-    """Writes df as CSV part files under path."""
-    w = df.write.mode(mode).options(**WRITE_OPTIONS).option("header", str(header).lower())
+    """Writes df as CSV part files under path.
+
+    A compressed file is read by one task, so large tables then need max_rows_per_file too.
+    """
+    w = df.write.mode(mode).options(**WRITE_OPTIONS).option("header", str(header).lower()).option("compression", compression)
     if max_rows_per_file:
         w = w.option("maxRecordsPerFile", int(max_rows_per_file))
     w.csv(path)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import re
+import tempfile
 
 import pytest
 
 from kassa.operators.joins import join_ids
 from kassa.plans import demand, sales_mart
+from kassa.plans.storage import append_file
+from kassa.sources.csv import write_csv
 from kassa.sources.tables import SALES_SCHEMA
 from kassa.streaming.running_reports import blocks_of
 
@@ -48,3 +52,12 @@ def test_days_of_the_mart_are_summed_where_they_are_written(spark):
 def test_lines_of_a_block_are_grouped_where_they_are_written(spark):
     lines = blocks_of(spark.createDataFrame(SALES, SALES_SCHEMA), 5)
     assert exchanges(lines.groupBy("block", "id").max("quantity")) == ["block"]
+
+
+def test_compressed_files_load_like_plain_ones(spark):
+    root = tempfile.mkdtemp(prefix="kassa-gzip-")
+    sales = spark.createDataFrame(SALES, SALES_SCHEMA)
+    for part, rows in (("old", sales.where("id < 20")), ("new", sales.where("id >= 20"))):
+        write_csv(rows, f"{root}/{part}", header=False, max_rows_per_file=7, compression="gzip")
+    assert glob.glob(f"{root}/old/*.csv.gz") and not glob.glob(f"{root}/old/*.csv")
+    assert append_file(spark, f"{root}/{{old,new}}", "turnover", f"{root}/tables") == (None, 30, 30)
