@@ -2,8 +2,8 @@
 
 Each report is written as a Parquet table under dest/reports/<name>; the
 manifest lists every stored report with its row count, read back from what
-was stored. The sales are scanned twice: for the hour-weekday grid, from which
-the time reports derive, and for the units per branch and product behind all others.
+was stored. The sales are scanned three times: for the hour-weekday grid, from which
+the time reports derive, and for the units per branch and per product behind all others.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.operators.aggregations import positive_sales, units_by
-from kassa.operators.purge import purge_service_products
+from kassa.operators.joins import join_dimension
+from kassa.operators.purge import purge_service_products, purge_service_sales
 from kassa.plans import classification, feed, rankings, storage, time_profile
 from kassa.sources.tables import Tables, read_tables, stored
 
@@ -37,12 +38,29 @@ REPORT_NAMES = (
 )
 
 
-def report_builders(t: Tables, cells: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def branch_units(sales: DataFrame) -> DataFrame:
+    """Units per branch as sales of no product, to stand in for purged sales in rankings of branches."""
+    sums = units_by(positive_sales(sales), "branch_ref", name="quantity")
+    return sums.withColumn("product_ref", F.lit(None).cast("string"))
+
+
+def product_units(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Units per product, apart for the kinds of branches: in_stores, in_warehouses, product_ref, units.
+
+    There are a few rows for each product, where sums per branch and product would be nearly as many as the sales.
+    """
+    kinds = rankings.kinds_of_branches(branches)
+    placed = join_dimension(positive_sales(sales), kinds, "branch_ref", "left", split_hot_keys=True)
+    return units_by(placed, "in_stores", "in_warehouses", "product_ref")
+
+
+def report_builders(t: Tables, products: DataFrame, cells: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The reports from branch_units (the sales in t), product_units and the hour-weekday grid."""
     return {
         "top_stores": lambda: rankings.top_stores(t),
         "top_warehouses": lambda: rankings.top_warehouses(t),
-        "top_warehouse_products": lambda: rankings.top_warehouse_products(t),
-        "top_store_products": lambda: rankings.top_store_products(t),
+        "top_warehouse_products": lambda: rankings.top_product_names(products.where("in_warehouses"), t.goods),
+        "top_store_products": lambda: rankings.top_product_names(products.where("in_stores"), t.goods),
         "top_cities": lambda: rankings.top_cities(t),
         "peak_slots": lambda: time_profile.peak_slots(t, cells=cells),
         "hour_ranking": lambda: time_profile.hour_ranking(t, cells=cells),
@@ -50,7 +68,7 @@ def report_builders(t: Tables, cells: DataFrame) -> dict[str, Callable[[], DataF
         "weekday_hour_series": lambda: time_profile.weekday_hour_series(t, cells=cells),
         "hour_series": lambda: time_profile.hour_series(t, cells=cells),
         "weekday_series": lambda: time_profile.weekday_series(t, cells=cells),
-        "classify_products": lambda: classification.classify_products(t),
+        "classify_products": lambda: classification.classify_totals(units_by(products, "product_ref", measure="units"), t.goods),
     }
 
 
@@ -62,12 +80,12 @@ def store_reports(t: Tables, dest: str, parallel: int = 4) -> DataFrame:
     from what was stored.
     """
     spark = t.turnover.sparkSession
-    # Rankings and classes need no more than the units of each branch and product: those sums stand in for the sales.
-    sums = units_by(positive_sales(t.turnover), "branch_ref", "product_ref", name="quantity")
-    summed = t.with_sales(stored(sums, "branch-product-units"))
+    purged = purge_service_sales(t.turnover, t.goods)
+    summed = t.with_sales(stored(branch_units(purged), "branch-units"))
+    products = stored(product_units(purged, t.branches), "product-units")
     cells = time_profile.units_by_hour_weekday(t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        builders = report_builders(summed, cells)
+        builders = report_builders(summed, products, cells)
 
         def store(name: str) -> tuple[str, int]:
             path = f"{dest}/reports/{name}"
@@ -96,7 +114,7 @@ def refresh_reports_after_feed(t: Tables, lines: DataFrame, dest: str) -> DataFr
     """Merges the feed into the sales, stores the merged table, reruns and stores every report."""
     spark = t.turnover.sparkSession
     merged = feed.merge_feed(t.turnover, lines, t.goods)
-    merged.write.mode("overwrite").parquet(f"{dest}/sales")
+    merged.write.mode("overwrite").option("compression", "zstd").parquet(f"{dest}/sales")
     sales = spark.read.parquet(f"{dest}/sales")
     updated = Tables(towns=t.towns, goods=purge_service_products(t.goods), branches=t.branches, turnover=sales)
     return store_reports(updated, dest)

@@ -33,6 +33,12 @@ def warehouses(branches: DataFrame, keyword: str = WAREHOUSE_KEYWORD) -> DataFra
     return branches.where(warehouse_match("branch_name", "short_name", keyword))
 
 
+def kinds_of_branches(branches: DataFrame) -> DataFrame:
+    """branch_ref, in_stores, in_warehouses: whether stores() and warehouses() have the branch, a row for each branch_ref."""
+    match = warehouse_match("branch_name", "short_name")
+    return branches.groupBy("branch_ref").agg(F.bool_or(~match).alias("in_stores"), F.bool_or(match).alias("in_warehouses"))
+
+
 def _by(t: Tables, *keys: str) -> DataFrame:
     return purged_units_by(t.turnover, t.goods, {k: F.col(k) for k in keys})
 

@@ -9,10 +9,10 @@ import tempfile
 import pytest
 
 from kassa.operators.joins import join_ids
-from kassa.plans import demand, sales_mart
+from kassa.plans import demand, pipeline, sales_mart
 from kassa.plans.storage import append_file
 from kassa.sources.csv import write_csv
-from kassa.sources.tables import SALES_SCHEMA
+from kassa.sources.tables import BRANCHES_SCHEMA, SALES_SCHEMA
 from kassa.streaming.running_reports import blocks_of
 
 from golden import golden_tables, ts
@@ -61,3 +61,19 @@ def test_compressed_files_load_like_plain_ones(spark):
         write_csv(rows, f"{root}/{part}", header=False, max_rows_per_file=7, compression="gzip")
     assert glob.glob(f"{root}/old/*.csv.gz") and not glob.glob(f"{root}/old/*.csv")
     assert append_file(spark, f"{root}/{{old,new}}", "turnover", f"{root}/tables") == (None, 30, 30)
+
+
+def test_reports_of_a_refresh_keep_no_sums_of_branch_and_product(spark):
+    t = golden_tables(spark, SALES)
+    assert exchanges(pipeline.branch_units(t.turnover)) == ["branch_ref"]
+    assert exchanges(pipeline.product_units(t.turnover, t.branches)) == ["in_stores, in_warehouses, product_ref", "branch_ref"]
+
+
+def test_a_branch_listed_as_store_and_warehouse_counts_as_both(spark):
+    # Made-up branches: b1 is listed twice, b2 has no short name, b3 has no listing.
+    branches = spark.createDataFrame(
+        [(1, "b1", "Shop", None, "S", None), (2, "b1", "Склад", None, "S", None), (3, "b2", "Shop", None, None, None)], BRANCHES_SCHEMA
+    )
+    sales = spark.createDataFrame([(i, None, f"b{i}", "p", float(i), 1.0) for i in (1, 2, 3)], SALES_SCHEMA)
+    got = pipeline.product_units(sales, branches)
+    assert sorted(got.collect(), key=str) == [(None, None, "p", 5.0), (True, True, "p", 1.0)]
