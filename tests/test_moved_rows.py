@@ -12,7 +12,8 @@ from kassa.operators.joins import join_ids
 from kassa.plans import demand, pipeline, sales_mart
 from kassa.plans.storage import append_file
 from kassa.sources.csv import write_csv
-from kassa.sources.tables import BRANCHES_SCHEMA, SALES_SCHEMA
+from kassa.sources.tables import BRANCHES_SCHEMA, CHUNK_LINES_SCHEMA, SALES_SCHEMA
+from kassa.streaming.chunk_feed import latest_in_blocks
 from kassa.streaming.running_reports import blocks_of
 
 from golden import golden_tables, ts
@@ -77,3 +78,11 @@ def test_a_branch_listed_as_store_and_warehouse_counts_as_both(spark):
     sales = spark.createDataFrame([(i, None, f"b{i}", "p", float(i), 1.0) for i in (1, 2, 3)], SALES_SCHEMA)
     got = pipeline.product_units(sales, branches)
     assert sorted(got.collect(), key=str) == [(None, None, "p", 5.0), (True, True, "p", 1.0)]
+
+
+def test_versions_of_a_batch_move_once(spark):
+    # Made-up lines of one delivered file.
+    lines = spark.createDataFrame([("c", ts("2024-01-01 00:00:00"), i, str(i % 7), "", "b", "p", str(i), "1") for i in range(20)], CHUNK_LINES_SCHEMA)
+    latest = latest_in_blocks(lines, 5)
+    assert exchanges(latest) == ["block"]
+    assert sorted(latest.select("block", "id", "line_no").collect()) == [(i // 5, i, i + 14 if i < 6 else 13) for i in range(7)]
