@@ -13,6 +13,7 @@ window. Every write overwrites, so a rerun leaves the same tables.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.operators.joins import join_dimension
-from kassa.operators.keys import key_violations
+from kassa.operators.keys import key_faults
 from kassa.operators.purge import purge_service_products, purge_service_sales
 from kassa.operators.ranking import with_row_id
 from kassa.plans.audits import TABLE_KEYS, dimension_key_check
@@ -34,7 +35,9 @@ class KeyViolationError(ValueError):
 
 
 def check_keys(t: Tables) -> None:
-    """Raises KeyViolationError naming the NULL or repeated keys found (one job over all four tables)."""
+    """Raises KeyViolationError naming the NULL or repeated keys found; they are only looked for if there are any."""
+    if reduce(DataFrame.unionAll, (key_faults(getattr(t, name), key) for name, key in TABLE_KEYS.items())).isEmpty():
+        return
     sample = dimension_key_check(t).limit(12).collect()
     if sample:
         found = ", ".join(
@@ -98,7 +101,7 @@ def append_file(spark: SparkSession, csv_path: str, name: str, dest: str) -> App
     refused = None
     if any(bad.first()):
         refused = "values that do not parse"
-    elif not key_violations(rows.select(key), [key]).isEmpty():
+    elif not key_faults(rows, key).isEmpty():
         refused = f"{key} is NULL or repeated"
     elif not join_dimension(table.select(key).where(F.col(key).between(least, greatest)), rows.select(key), key, "left_semi").isEmpty():
         refused = f"{key} is stored already"

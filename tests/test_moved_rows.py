@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from kassa.operators.joins import join_ids
+from kassa.operators.keys import key_faults
 from kassa.plans import demand, pipeline, sales_mart
 from kassa.plans.storage import append_file
 from kassa.sources.csv import write_csv
@@ -86,3 +87,11 @@ def test_versions_of_a_batch_move_once(spark):
     latest = latest_in_blocks(lines, 5)
     assert exchanges(latest) == ["block"]
     assert sorted(latest.select("block", "id", "line_no").collect()) == [(i // 5, i, i + 14 if i < 6 else 13) for i in range(7)]
+
+
+@pytest.mark.parametrize("extra, faulty", [([], False), ([-1], True), ([64], True), ([None], True), ([-(2**63), 2**63 - 1], False)])
+def test_whole_number_keys_are_checked_as_bits(spark, extra, faulty):
+    ids = [*range(-130, 200), *extra]
+    ids = spark.createDataFrame([(i,) for i in ids], "id long")
+    assert key_faults(ids, "id").isEmpty() != faulty
+    assert "id" not in exchanges(key_faults(ids, "id"))
