@@ -27,7 +27,7 @@ from kassa.operators.ranking import with_row_id
 from kassa.plans.audits import TABLE_KEYS, dimension_key_check
 from kassa.sources.commits import commit, new_folder, read_committed
 from kassa.sources.csv import read_csv, scan_csv_extract, write_csv
-from kassa.sources.tables import SALES_SCHEMA, SCHEMAS, Tables, read_tables
+from kassa.sources.tables import EXTRACT_OPTIONS, SALES_SCHEMA, SCHEMAS, Tables, read_tables
 
 
 class KeyViolationError(ValueError):
@@ -70,7 +70,7 @@ def replace_tables(t: Tables, dest: str) -> None:
     """Stores the four tables under dest; readers see all of the old tables until all new ones are written."""
     folder = new_folder("load")
     for name in TABLE_KEYS:
-        getattr(t, name).write.option("compression", "zstd").parquet(f"{dest}/{folder}/{name}.parquet")
+        getattr(t, name).write.options(**EXTRACT_OPTIONS).parquet(f"{dest}/{folder}/{name}.parquet")
     commit(t.towns.sparkSession, dest, folder, TABLE_KEYS, replaces=True)
 
 
@@ -107,7 +107,7 @@ def append_file(spark: SparkSession, csv_path: str, name: str, dest: str) -> App
         refused = f"{key} is stored already"
     elif n_rows:
         folder = new_folder("append")
-        rows.write.option("compression", "zstd").parquet(f"{dest}/{folder}/{name}.parquet")
+        rows.write.options(**EXTRACT_OPTIONS).parquet(f"{dest}/{folder}/{name}.parquet")
         commit(spark, dest, folder, [name], replaces=False)
         table = read_committed(spark, dest, name, schema)
     return AppendResult(refused, n_rows, table.count())

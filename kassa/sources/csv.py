@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kassa.functions.parsing import MISSING_TOKENS, parse_bigint, parse_double, parse_timestamp_ntz
-from kassa.sources.tables import stored
+from kassa.sources.tables import EXTRACT_OPTIONS, stored
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -134,6 +134,7 @@ def scan_csv_extract(
             *[(F.col(f.name).isNotNull() & typed_value(f).isNull()).alias(f"bad_{f.name}") for f in checked],
         ),
         "csv-extract",
+        **EXTRACT_OPTIONS,
     )
     bad = staged.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count_if(f"bad_{f.name}").alias(f"bad_{f.name}") for f in checked])
     return staged.select(*schema.names), bad.drop("n_rows")

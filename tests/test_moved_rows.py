@@ -6,14 +6,16 @@ import glob
 import re
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kassa.operators.joins import join_ids
 from kassa.operators.keys import key_faults
 from kassa.plans import demand, pipeline, sales_mart
-from kassa.plans.storage import append_file
-from kassa.sources.csv import write_csv
-from kassa.sources.tables import BRANCHES_SCHEMA, CHUNK_LINES_SCHEMA, SALES_SCHEMA
+from kassa.plans.storage import append_file, ingest_tables
+from kassa.sources.csv import scan_csv_extract, write_csv
+from kassa.sources.tables import BRANCHES_SCHEMA, CHUNK_LINES_SCHEMA, SALES_SCHEMA, read_tables
 from kassa.streaming.chunk_feed import latest_in_blocks
 from kassa.streaming.running_reports import blocks_of
 
@@ -95,3 +97,22 @@ def test_whole_number_keys_are_checked_as_bits(spark, extra, faulty):
     ids = spark.createDataFrame([(i,) for i in ids], "id long")
     assert key_faults(ids, "id").isEmpty() != faulty
     assert "id" not in exchanges(key_faults(ids, "id"))
+
+
+def test_references_of_many_products_are_stored_once_a_file(spark):
+    root = tempfile.mkdtemp(prefix="kassa-refs-")
+    # Made-up sales of 40,000 products with long references; every other sale is of one product.
+    ref = F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 80_000)
+    sales = spark.range(0, 200_000, 1, 1).select(
+        "id", F.lit("2024-01-01 10:00:00").cast("timestamp_ntz").alias("sold_at"), F.lit("b1").alias("branch_ref"),
+        F.format_string("%036d", ref).alias("product_ref"), F.lit(1.0).alias("quantity"), F.lit(1.0).alias("amount"),
+    )
+    write_csv(sales, f"{root}/csv", compression="gzip")  # one file, so read by one task
+    scanned, _ = scan_csv_extract(spark, f"{root}/csv", SALES_SCHEMA)
+    ingest_tables(golden_tables(spark, SALES)._replace(turnover=scanned), f"{root}/tables")
+    for table in (scanned, read_tables(spark, f"{root}/tables").turnover):
+        files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in table.inputFiles()]
+        groups = [m.row_group(g) for m in files for g in range(m.num_row_groups)]
+        columns = [g.column(SALES_SCHEMA.names.index("product_ref")) for g in groups if g.num_rows]
+        assert sum(c.num_values for c in columns) == 200_000
+        assert not any("PLAIN" in c.encodings for c in columns)
